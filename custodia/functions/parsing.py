@@ -30,22 +30,31 @@ def _radix(cell: Column, pattern: str, base: int) -> Column:
     return F.when(cell.rlike(pattern), F.conv(F.substring(cell, 3, 1 << 20), base, 10))
 
 
+def count_number(cell: Column) -> Column:
+    """The numeric value of a count cell as a double, or NULL when it is no numeral."""
+    as_double = F.when(cell.rlike(DECIMAL_NUMERAL), cell.try_cast("double"))
+    radix_text = F.coalesce(_radix(cell, HEX_NUMERAL, 16), _radix(cell, OCTAL_NUMERAL, 8),
+                            _radix(cell, BINARY_NUMERAL, 2))
+    return F.coalesce(as_double, radix_text.try_cast("double"))
+
+
+def count_from_number(cell: Column, value: Column) -> tuple[Column, Column]:
+    """(bigint value, ok) from a cell and its ``count_number``: a whole number >= 0."""
+    whole = F.coalesce(value.isNotNull() & (value >= 0) & (value == F.floor(value))
+                       & (value != float("inf")), F.lit(False))
+    ok = cell.isNull() | whole
+    typed = F.when(cell.isNotNull() & whole, value.try_cast("bigint"))
+    return typed, ok
+
+
 def parse_count(cell: Column) -> tuple[Column, Column]:
     """A whole number >= 0 written as a decimal numeral or a 0x, 0o or 0b integer.
 
     ``5.0``, ``1e3``, ``0x10`` and ``+5`` pass; ``-3``, ``3.5`` and ``abc``
-    fail. Returns (bigint value, ok).
+    fail. Returns (bigint value, ok). For many cells at once, compute
+    ``count_number`` in its own projection first and use ``count_from_number``.
     """
-    as_double = F.when(cell.rlike(DECIMAL_NUMERAL), cell.try_cast("double"))
-    radix_text = F.coalesce(_radix(cell, HEX_NUMERAL, 16), _radix(cell, OCTAL_NUMERAL, 8),
-                            _radix(cell, BINARY_NUMERAL, 2))
-    value = F.coalesce(as_double, radix_text.try_cast("double"))
-    whole = value.isNotNull() & (value >= 0) & (value == F.floor(value)) & ~F.isnan(value) & (
-        value != float("inf"))
-    ok = cell.isNull() | F.coalesce(whole, F.lit(False))
-    typed = F.when(cell.isNotNull() & whole,
-                   F.coalesce(radix_text.try_cast("bigint"), value.try_cast("bigint")))
-    return typed, ok
+    return count_from_number(cell, count_number(cell))
 
 
 def parse_flag(cell: Column) -> tuple[Column, Column]:

@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from custodia import schemas
+from custodia.functions.frames import pandas_frame
 from custodia.session import work_path
 from custodia.sources.tables import Tables
 
@@ -545,24 +546,8 @@ def _undo(c, rows, children, set_row, stock, newest, legacy_fallback):
     return "NOT_UNDOABLE", stock
 
 
-_INT_TYPES = (T.IntegerType, T.LongType)
-
-
 def _frame(out: list[dict]) -> pd.DataFrame:
-    cols = {}
-    for f in FOLD_OUTPUT.fields:
-        values = [r.get(f.name) for r in out]
-        if isinstance(f.dataType, T.IntegerType):
-            cols[f.name] = pd.array(values, dtype="Int32")
-        elif isinstance(f.dataType, T.LongType):
-            cols[f.name] = pd.array(values, dtype="Int64")
-        elif isinstance(f.dataType, T.BooleanType):
-            cols[f.name] = pd.array(values, dtype="boolean")
-        elif isinstance(f.dataType, T.TimestampNTZType):
-            cols[f.name] = pd.to_datetime(pd.Series(values, dtype="object"))
-        else:
-            cols[f.name] = pd.Series(values, dtype="object")
-    return pd.DataFrame(cols)
+    return pandas_frame(out, FOLD_OUTPUT)
 
 
 # ---------------------------------------------------------------- the job
