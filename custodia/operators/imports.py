@@ -216,3 +216,219 @@ def load_legacy_sheet(t: Tables, sheet: DataFrame):
         F.col(n).cast(dt).alias(n) if n in loaded.columns else F.lit(None).cast(dt).alias(n)
         for n, dt in schemas.ITEM_CORE_FIELDS + schemas.EQUIPMENT_FIELDS])
     return report, new_categories, new_items
+
+
+# ---------------------------------------------------------------- upsert
+
+# Limits past which a typed value cannot be stored: the value is refused at write.
+INT_MAX = 2_147_483_647
+TEXT_LIMITS = {"part_id": 100, "device_status": 100, "calibration_alert_unit": 10,
+               "sub_location": 255, "serial_number": 255, "manufacturer": 255, "owner": 255,
+               "service_provider": 255, "trainer": 255}
+
+def _write_error(typed: DataFrame) -> Column:
+    """The first field whose typed value cannot be stored (impossible date, oversize number
+    or overlong text), else NULL."""
+    err = F.lit(None).cast("string")
+    checks = []
+    for f in CORE_COUNTS + EXTRA_COUNTS:
+        checks.append((f, F.col("t_" + f) > INT_MAX))
+    for f in DATE_FIELDS:
+        checks.append((f, F.col("c_" + f).isNotNull() & F.col("t_" + f).isNull()))
+    for f, n in TEXT_LIMITS.items():
+        checks.append((f, F.length("c_" + f) > n))
+    for name, bad in reversed(checks):
+        err = F.when(F.coalesce(bad, F.lit(False)), F.lit(name)).otherwise(err)
+    return err
+
+
+def _upsert_schema():
+    from pyspark.sql import types as T
+    return T.StructType([T.StructField(n, t, True) for n, t in [
+        ("file_name", T.StringType()), ("row_no", T.IntegerType()), ("outcome", T.StringType()),
+        ("item_id", T.LongType()), ("error", T.StringType())]])
+
+
+def _upsert_fold(pdf):
+    import pandas as pd
+
+    from custodia.functions.frames import pandas_frame
+
+    out = []
+    for _, part in pdf.groupby("comp", sort=False):
+        code_ix: dict[str, set] = {}
+        desc_ix: dict[str, set] = {}
+        keys: dict[int, tuple] = {}
+
+        def put(i, code, desc):
+            old = keys.get(i)
+            if old is not None:
+                if old[0] is not None:
+                    code_ix.get(old[0], set()).discard(i)
+                desc_ix.get(old[1], set()).discard(i)
+            keys[i] = (code, desc)
+            if code is not None:
+                code_ix.setdefault(code, set()).add(i)
+            desc_ix.setdefault(desc, set()).add(i)
+
+        for r in part[part["kind"] == "item"].itertuples(index=False):
+            put(int(r.item_id), None if pd.isna(r.code) else r.code, r.desc)
+        rows = part[part["kind"] == "row"].sort_values(["file_name", "row_no"])
+        for r in rows.itertuples(index=False):
+            code = None if pd.isna(r.code) else r.code
+            rec = {"file_name": r.file_name, "row_no": int(r.row_no)}
+            hit = None
+            if code is not None and code_ix.get(code):
+                hit = min(code_ix[code])
+            else:
+                hits = desc_ix.get(r.desc, set())
+                if len(hits) > 1:
+                    out.append({**rec, "outcome": "error", "error": "AMBIGUOUS"})
+                    continue
+                hit = next(iter(hits)) if hits else None
+            if not pd.isna(r.write_error):
+                out.append({**rec, "outcome": "error", "error": r.write_error})
+                continue
+            if hit is None:
+                new_id = int(r.new_id)
+                put(new_id, code, r.desc)
+                out.append({**rec, "outcome": "created", "item_id": new_id})
+            else:
+                put(hit, code if code is not None else keys[hit][0], r.desc)
+                out.append({**rec, "outcome": "updated", "item_id": hit})
+    return pandas_frame(out, _upsert_schema())
+
+
+def import_items(spark, t: Tables, raw: DataFrame, user_id: int = 1, path: str | None = None):
+    """Validated upsert of uploaded rows in file order (file name, then row number).
+
+    Rows failing a check are reported and the rest proceed. Locations,
+    categories and projects named by rows passing the core checks are found
+    or created first. Each row then updates the item with its code (lowest
+    id), else the one item with its description, inserts a new item when
+    none has it, or is AMBIGUOUS. An update overwrites every field, so a
+    blank cell clears it; only ``part_id`` and ``project_id`` survive a
+    blank. Stock is qty_available, else qty_found, else 0. No ledger rows.
+
+    Rows interact only through codes, descriptions and the items holding
+    them, so rows and the items they can reach are split into connected
+    components and each component is folded in file order. Returns
+    (outcomes, report, new_tables).
+    """
+    from custodia.operators.components import connected_labels
+    from custodia.session import work_path
+
+    path = path or work_path(spark, "import_items")
+    typed = typed_import_rows(raw).withColumn("write_error", F.lit(None).cast("string"))
+    typed = typed.withColumn("write_error", _write_error(typed))
+    typed.write.mode("errorifexists").parquet(path + "/typed")
+    typed = spark.read.parquet(path + "/typed")
+
+    names = dimension_names(raw)
+    resolved, new_loc, new_cat, new_proj = resolve_dimensions(t, names, user_id)
+    resolved.write.mode("errorifexists").parquet(path + "/resolved")
+    resolved = spark.read.parquet(path + "/resolved")
+
+    good = typed.where(F.col("error_field").isNull())
+    files = good.select("file_name").distinct().withColumn(
+        # Numbered over distinct upload files only.
+        "_file_no", F.row_number().over(Window.orderBy("file_name")))
+    top = t.items.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_top"))
+    rows = (good.join(files, "file_name").crossJoin(F.broadcast(top))
+            .select("file_name", "row_no", F.col("c_part_id").alias("code"),
+                    F.col("c_description").alias("desc"), "write_error",
+                    (F.col("_top") + F.col("_file_no") * 10_000_000 + F.col("row_no")).alias("new_id")))
+    codes = rows.where(F.col("code").isNotNull()).select(F.col("code").alias("part_id")).distinct()
+    descs = rows.select(F.col("desc").alias("description")).distinct()
+    reach = (t.items.join(codes, "part_id", "left_semi")
+             .unionByName(t.items.join(descs, "description", "left_semi"))
+             .select(F.col("id").alias("item_id"), F.col("part_id").alias("code"),
+                     F.col("description").alias("desc")).distinct())
+    edges = (rows.where(F.col("code").isNotNull())
+             .select(F.concat(F.lit("c:"), "code").alias("a"), F.concat(F.lit("d:"), "desc").alias("b"))
+             .unionByName(reach.where(F.col("code").isNotNull())
+                          .select(F.concat(F.lit("i:"), F.col("item_id").cast("string")).alias("a"),
+                                  F.concat(F.lit("c:"), "code").alias("b")))
+             .unionByName(reach.select(F.concat(F.lit("i:"), F.col("item_id").cast("string")).alias("a"),
+                                       F.concat(F.lit("d:"), "desc").alias("b"))))
+    labels = connected_labels(spark, edges)
+    by_desc = labels.where(F.col("node").startswith("d:")).select(
+        F.expr("substring(node, 3)").alias("desc"), F.col("label").alias("comp"))
+    # A description linked to nothing else is its own component.
+    single = descs.select(F.col("description").alias("desc")).join(by_desc, "desc", "left_anti") \
+        .withColumn("comp", F.concat(F.lit("d:"), "desc"))
+    by_desc = by_desc.unionByName(single)
+    row_part = rows.join(by_desc, "desc").select(
+        F.lit("row").alias("kind"), "comp", "file_name", "row_no", "code", "desc", "write_error",
+        "new_id", F.lit(None).cast("bigint").alias("item_id"))
+    item_part = reach.join(by_desc, "desc").select(
+        F.lit("item").alias("kind"), "comp", F.lit(None).cast("string").alias("file_name"),
+        F.lit(None).cast("int").alias("row_no"), "code", "desc",
+        F.lit(None).cast("string").alias("write_error"), F.lit(None).cast("bigint").alias("new_id"),
+        "item_id")
+    buckets = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    folded = (row_part.unionByName(item_part)
+              .withColumn("_b", F.pmod(F.xxhash64("comp"), F.lit(buckets)))
+              .groupBy("_b").applyInPandas(_upsert_fold, _upsert_schema()))
+    folded.write.mode("errorifexists").parquet(path + "/fold")
+    folded = spark.read.parquet(path + "/fold")
+
+    refused = typed.where(F.col("error_field").isNotNull()).select(
+        "file_name", "row_no", F.lit("error").alias("outcome"), F.lit(None).cast("bigint").alias("item_id"),
+        F.col("error_field").alias("error"))
+    outcomes = folded.unionByName(refused)
+    report = outcomes.groupBy("file_name").agg(
+        F.count_if(F.col("outcome") == "created").alias("created"),
+        F.count_if(F.col("outcome") == "updated").alias("updated"),
+        F.count(F.lit(1)).alias("total"),
+        F.sort_array(F.collect_list(F.when(F.col("outcome") == "error",
+                                           F.struct("row_no", "error")))).alias("errors"))
+
+    # Final values: the last successful row per item sets every field.
+    done = outcomes.where(F.col("outcome").isin("created", "updated")).select("file_name", "row_no", "item_id")
+    vals = typed.join(done, ["file_name", "row_no"])
+    ids = {k: resolved.where(F.col("kind") == k).select(F.col("name").alias("_n_" + k), F.col("id").alias("_id_" + k))
+           for k in ("location", "category", "project")}
+    vals = (vals.join(ids["location"], vals["c_location"] == ids["location"]["_n_location"], "left")
+            .join(ids["category"], vals["c_category"] == ids["category"]["_n_category"], "left")
+            .join(ids["project"], vals["c_project"] == ids["project"]["_n_project"], "left"))
+    order = F.struct("file_name", "row_no")
+    field_values = {
+        "description": F.col("c_description"), "location_id": F.col("_id_location"),
+        "category_id": F.col("_id_category"),
+        "qty_available": F.coalesce("t_qty_available", "t_qty_found", F.lit(0)).cast("int"),
+        "qty_found": F.col("t_qty_found").cast("int"), "qty_needed": F.col("t_qty_needed").cast("int"),
+        "low_stock_threshold": F.col("t_low_stock_threshold").cast("int"),
+        "maintenance_freq_months": F.col("t_maintenance_freq_months").cast("int"),
+        "calibration_alert_value": F.col("t_calibration_alert_value").cast("int"),
+        "calibration_alert_unit": F.col("t_calibration_alert_unit"),
+    }
+    for f in TEXT_FIELDS:
+        field_values[f] = F.col("c_" + f)
+    for f in FLAG_FIELDS + DATE_FIELDS:
+        field_values[f] = F.col("t_" + f)
+    last = vals.groupBy("item_id").agg(
+        F.max_by(F.struct(*[v.alias(k) for k, v in field_values.items()]), order).alias("v"),
+        F.max_by(F.col("c_part_id"), F.when(F.col("c_part_id").isNotNull(), order)).alias("_code"),
+        F.max_by(F.col("_id_project"), F.when(F.col("_id_project").isNotNull(), order)).alias("_proj"))
+    merged = t.items.join(last.withColumnRenamed("item_id", "id"), "id", "full")
+    cols = []
+    for name, dtype in schemas.ITEM_CORE_FIELDS + schemas.EQUIPMENT_FIELDS:
+        if name == "id":
+            cols.append(F.col("id"))
+        elif name == "part_id":
+            cols.append(F.coalesce("_code", "part_id").alias(name))
+        elif name == "project_id":
+            cols.append(F.coalesce("_proj", "project_id").alias(name))
+        elif name in field_values:
+            cols.append(F.when(F.col("v").isNotNull(), F.col("v." + name)).otherwise(F.col(name))
+                        .cast(dtype).alias(name))
+        else:
+            cols.append(F.col(name))
+    new_items = merged.select(*cols)
+    new_tables = t.replace(
+        items=new_items,
+        locations=t.locations.unionByName(new_loc),
+        categories=t.categories.unionByName(new_cat),
+        projects=t.projects.unionByName(new_proj))
+    return outcomes, report, new_tables

@@ -154,3 +154,47 @@ def table_snapshot_read(spark: SparkSession, root: str) -> DataFrame:
 def constraint_audit(spark: SparkSession, root: str) -> DataFrame:
     """Every stored row breaking a key, uniqueness, not-null, value, length or reference rule."""
     return audit.constraint_violations(scan_tables(spark, root))
+
+
+def csv_item_import(spark: SparkSession, root: str, user_id: int = 1,
+                    out: str | None = None) -> DataFrame:
+    """Validated bulk upsert of the uploaded rows in file order.
+
+    Writes the new item, location, category and project tables and the
+    per-file report under ``out``; returns one outcome row per uploaded row.
+    """
+    t = scan_tables(spark, root)
+    out = out or work_path(spark, "csv_item_import")
+    outcomes, report, new = imports.import_items(spark, t, read_table(spark, root, "import_rows"),
+                                                 user_id, out + "/work")
+    outcomes.write.mode("errorifexists").parquet(out + "/outcomes")
+    report.write.mode("errorifexists").parquet(out + "/report")
+    for name, df in new.as_dict().items():
+        if name != "item_transactions":
+            df.write.mode("errorifexists").parquet(f"{out}/{name}.parquet")
+    return spark.read.parquet(out + "/outcomes")
+
+
+def export_reimport_roundtrip(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Export the whole catalogue to CSV, import the files back, and list changed items.
+
+    One row per item whose stored fields differ afterwards: id and the names
+    of the changed columns (new items count as changed in every column).
+    """
+    from custodia import schemas
+    from custodia.sources.csv_files import read_item_csv
+
+    t = scan_tables(spark, root)
+    out = out or work_path(spark, "export_reimport_roundtrip")
+    write_csv(catalog.export_rows(t), out + "/export")
+    rows, _report = read_item_csv(spark, out + "/export")
+    rows = rows.withColumn("row_no", F.col("row_no").cast("int"))
+    _outcomes, _rep, new = imports.import_items(spark, t, rows, 1, out + "/work")
+    before = t.items.select(*[F.col(c).alias("b_" + c) for c in schemas.ITEM_COLUMNS])
+    after = new.items.select(*[F.col(c).alias("a_" + c) for c in schemas.ITEM_COLUMNS])
+    both = before.join(after, before["b_id"] == after["a_id"], "full")
+    changed = F.array_compact(F.array(*[
+        F.when(~F.col("b_" + c).eqNullSafe(F.col("a_" + c)), F.lit(c)) for c in schemas.ITEM_COLUMNS
+        if c != "id"]))
+    return (both.select(F.coalesce("b_id", "a_id").alias("id"), changed.alias("changed"))
+            .where(F.size("changed") > 0))

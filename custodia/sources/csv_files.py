@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from custodia import schemas
 from custodia.functions.text import trim_space
+from custodia.session import work_path
 
 # Widest line read; cells beyond it are ignored.
 MAX_CELLS = 96
@@ -45,8 +46,8 @@ def read_csv_folder(spark: SparkSession, path: str) -> DataFrame:
             .csv(path))
 
 
-def read_item_csv(spark: SparkSession, folder: str,
-                  fields: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+def read_item_csv(spark: SparkSession, folder: str, fields: list[str] | None = None,
+                  work: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Read every CSV file under ``folder`` into import rows, binding columns by header name.
 
     Returns (rows, report). ``rows`` has file_name (path relative to the
@@ -67,29 +68,36 @@ def read_item_csv(spark: SparkSession, folder: str,
     root = os.path.abspath(folder).rstrip("/")
     relative = F.regexp_extract(F.col("_metadata.file_path"), re.escape(root) + r"/(.*)$", 1)
     # Lines of one file stay in one partition and in file order, so this id
-    # orders the lines of each file.
-    lines = raw.select(relative.alias("file_name"),
-                       F.monotonically_increasing_id().alias("_pos"), *cells)
+    # orders the lines of each file. The lines are landed once, so every
+    # branch below sees the same positions and the files are parsed once.
+    work = work or work_path(spark, "csv_read")
+    raw.select(relative.alias("file_name"), F.monotonically_increasing_id().alias("_pos"),
+               *cells).write.mode("errorifexists").parquet(work + "/lines")
+    lines = spark.read.parquet(work + "/lines")
 
     first = lines.groupBy("file_name").agg(F.min("_pos").alias("_pos"))
     headers = lines.join(first, ["file_name", "_pos"], "left_semi")
-    names = [F.lower(trim_space(F.col(c))) for c in cells]
-    bindings = headers.select(
-        "file_name",
-        *[F.greatest(*[F.when(n == f, F.lit(i)) for i, n in enumerate(names)]).alias("_i_" + f)
-          for f in fields])
+    # Trimmed, lower-cased header names; a repeated name binds its last column.
+    names = headers.select("file_name", F.transform(
+        F.array(*cells), lambda c: F.lower(trim_space(c))).alias("_h"))
+    n = F.size("_h")
+    bindings = names.select("file_name", *[
+        F.when(F.array_position(F.reverse("_h"), f) > 0,
+               n - F.array_position(F.reverse("_h"), f) + 1).alias("_i_" + f)
+        for f in fields])
 
     data = lines.join(first.withColumnRenamed("_pos", "_head"), "file_name")
     data = data.where(F.col("_pos") != F.col("_head"))
-    blank = F.concat_ws("", *[trim_space(F.col(c)) for c in cells]) == ""
-    data = data.where(~blank)
+    # A line is blank when all its cells joined are white space.
+    data = data.where(trim_space(F.concat_ws("", *cells)) != "")
     bound = data.join(bindings, "file_name")
     cell_array = F.array(*cells)
     rows = bound.select(
         "file_name",
         (F.row_number().over(Window.partitionBy("file_name").orderBy("_pos")) + 1)
         .cast("int").alias("row_no"),
-        *[trim_space(F.element_at(cell_array, F.col("_i_" + f) + 1)).alias(f) for f in fields])
+        *[trim_space(F.element_at(cell_array, F.col("_i_" + f).cast("int"))).alias(f)
+          for f in fields])
 
     with_rows = rows.select("file_name").distinct()
     report = (headers.select("file_name").join(with_rows, "file_name", "left_anti")
