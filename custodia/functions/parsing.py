@@ -68,7 +68,8 @@ def parse_flag(cell: Column) -> tuple[Column, Column]:
 def parse_date(cell: Column) -> tuple[Column, Column]:
     """Exactly YYYY-MM-DD; an impossible calendar date passes the shape check with a NULL value."""
     ok = cell.isNull() | cell.rlike(ISO_DATE)
-    typed = F.when(cell.rlike(ISO_DATE), cell.try_cast("date"))
+    # Year 0000 does not exist in the calendar the dates are stored in.
+    typed = F.when(cell.rlike(ISO_DATE) & ~cell.startswith("0000"), cell.try_cast("date"))
     return typed, ok
 
 
