@@ -1,9 +1,9 @@
 """Uploaded item CSV files in, catalogue and history CSV folders out.
 
 Reading binds columns by each file's own header, so files with different
-column sets, orders or header case can share one folder. Files are read with
-an explicit all-text schema and no inference; a multi-line CSV file cannot be
-split, so parallelism comes from the number of files.
+column sets, orders or header case can share one folder. Every cell is text;
+nothing is inferred. A CSV file with quoted line breaks cannot be split, so
+parallelism comes from the number of files.
 """
 
 from __future__ import annotations
@@ -19,12 +19,6 @@ from custodia import schemas
 from custodia.functions.text import trim_space
 from custodia.session import work_path
 
-# Widest line read; cells beyond it are ignored.
-MAX_CELLS = 96
-# Stands for "no value" while reading, so an empty cell stays empty text and
-# only padding of short lines gives NULL. Never written by any export.
-_NO_VALUE = "\u0000\u0001none\u0001\u0000"
-
 # Writer settings: NULL and empty both print as nothing; only a cell holding
 # a comma, quote or line break is quoted, with inner quotes doubled.
 CSV_WRITE_OPTIONS = {
@@ -46,6 +40,49 @@ def read_csv_folder(spark: SparkSession, path: str) -> DataFrame:
             .csv(path))
 
 
+# White space trimmed from header names, as in ``custodia.functions.text``.
+_HEADER_SPACE = "[\t\n\x0b\x0c\r \u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000\ufeff]"
+
+
+def _split_uploads(fields: list[str]):
+    """Split whole upload files into cells bound by each file's header (runs in the tasks)."""
+    import csv
+    import io
+
+    import pandas as pd
+
+    pattern = re.compile(f"^{_HEADER_SPACE}+|{_HEADER_SPACE}+$")
+
+    def split(batches):
+        for pdf in batches:
+            out = {"file_name": [], "line_no": [], "n_lines": []}
+            for f in fields:
+                out[f] = []
+            for name, text in zip(pdf["file_name"], pdf["value"]):
+                lines = list(csv.reader(io.StringIO(text, newline="")))
+                if not lines:
+                    continue
+                header = [pattern.sub("", h).lower() for h in lines[0]]
+                at = {h: i for i, h in enumerate(header)}   # a repeated name keeps its last column
+                data = lines[1:]
+                for k, cells in enumerate(data):
+                    out["file_name"].append(name)
+                    out["line_no"].append(k)
+                    out["n_lines"].append(len(data))
+                    for f in fields:
+                        i = at.get(f)
+                        out[f].append(cells[i] if i is not None and i < len(cells) else None)
+                if not data:
+                    out["file_name"].append(name)
+                    out["line_no"].append(-1)
+                    out["n_lines"].append(0)
+                    for f in fields:
+                        out[f].append(None)
+            yield pd.DataFrame(out)
+
+    return split
+
+
 def read_item_csv(spark: SparkSession, folder: str, fields: list[str] | None = None,
                   work: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Read every CSV file under ``folder`` into import rows, binding columns by header name.
@@ -54,52 +91,37 @@ def read_item_csv(spark: SparkSession, folder: str, fields: list[str] | None = N
     folder), row_no (position among the file's non-blank data lines, from 2)
     and one trimmed text column per import field. Headers are trimmed and
     lower-cased; unknown headers are ignored; a missing column is NULL; a
-    short line is padded with NULL; a repeated header keeps its last column.
-    ``report`` lists files without data lines, which yield no rows.
+    short line is padded with NULL, while an empty cell stays empty text; a
+    repeated header keeps its last column. ``report`` lists files without
+    data lines, which yield no rows.
+
+    Each file is read whole and split by the standard CSV rules (quotes,
+    doubled quotes, line breaks inside quotes, CRLF) in one task per file;
+    Spark's own CSV reader cannot tell an empty cell from a missing one.
+    Trimming, blank-line removal and numbering run as Spark expressions.
     """
     fields = fields or schemas.IMPORT_FIELDS
-    cells = [f"_c{i}" for i in range(MAX_CELLS)]
-    schema = T.StructType([T.StructField(c, T.StringType(), True) for c in cells])
-    raw = (spark.read.schema(schema)
-           .options(header="false", multiLine="true", quote='"', escape='"', mode="PERMISSIVE",
-                    nullValue=_NO_VALUE, emptyValue="", recursiveFileLookup="true",
-                    ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
-           .csv(folder))
     root = os.path.abspath(folder).rstrip("/")
-    relative = F.regexp_extract(F.col("_metadata.file_path"), re.escape(root) + r"/(.*)$", 1)
-    # Lines of one file stay in one partition and in file order, so this id
-    # orders the lines of each file. The lines are landed once, so every
-    # branch below sees the same positions and the files are parsed once.
+    files = (spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+             .select(F.regexp_extract(F.col("_metadata.file_path"), re.escape(root) + r"/(.*)$", 1)
+                     .alias("file_name"), "value"))
+    schema = T.StructType([T.StructField("file_name", T.StringType()),
+                           T.StructField("line_no", T.LongType()),
+                           T.StructField("n_lines", T.LongType())]
+                          + [T.StructField(f, T.StringType()) for f in fields])
     work = work or work_path(spark, "csv_read")
-    raw.select(relative.alias("file_name"), F.monotonically_increasing_id().alias("_pos"),
-               *cells).write.mode("errorifexists").parquet(work + "/lines")
+    # Landed once so the rows and the report read the split files a single time.
+    files.mapInPandas(_split_uploads(fields), schema).write.mode("errorifexists").parquet(
+        work + "/lines")
     lines = spark.read.parquet(work + "/lines")
-
-    first = lines.groupBy("file_name").agg(F.min("_pos").alias("_pos"))
-    headers = lines.join(first, ["file_name", "_pos"], "left_semi")
-    # Trimmed, lower-cased header names; a repeated name binds its last column.
-    names = headers.select("file_name", F.transform(
-        F.array(*cells), lambda c: F.lower(trim_space(c))).alias("_h"))
-    n = F.size("_h")
-    bindings = names.select("file_name", *[
-        F.when(F.array_position(F.reverse("_h"), f) > 0,
-               n - F.array_position(F.reverse("_h"), f) + 1).alias("_i_" + f)
-        for f in fields])
-
-    data = lines.join(first.withColumnRenamed("_pos", "_head"), "file_name")
-    data = data.where(F.col("_pos") != F.col("_head"))
-    # A line is blank when all its cells joined are white space.
-    data = data.where(trim_space(F.concat_ws("", *cells)) != "")
-    bound = data.join(bindings, "file_name")
-    cell_array = F.array(*cells)
-    rows = bound.select(
+    trimmed = lines.where(F.col("line_no") >= 0).select(
+        "file_name", "line_no", *[trim_space(F.col(f)).alias(f) for f in fields])
+    kept = trimmed.where(F.concat_ws("", *[F.col(f) for f in fields]) != "")
+    rows = kept.select(
         "file_name",
-        (F.row_number().over(Window.partitionBy("file_name").orderBy("_pos")) + 1)
-        .cast("int").alias("row_no"),
-        *[trim_space(F.element_at(cell_array, F.col("_i_" + f).cast("int"))).alias(f)
-          for f in fields])
-
-    with_rows = rows.select("file_name").distinct()
-    report = (headers.select("file_name").join(with_rows, "file_name", "left_anti")
+        (F.row_number().over(Window.partitionBy("file_name").orderBy("line_no")) + 1)
+        .cast("int").alias("row_no"), *fields)
+    with_rows = kept.select("file_name").distinct()
+    report = (lines.select("file_name").distinct().join(with_rows, "file_name", "left_anti")
               .select("file_name", F.lit("NO_DATA_ROWS").alias("error")))
     return rows, report
