@@ -11,22 +11,28 @@ from pyspark.sql import functions as F
 def connected_labels(spark: SparkSession, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Component label (smallest node) of every node of an undirected graph.
 
-    ``edges`` has string columns ``a`` and ``b``. Labels spread along edges
-    until no label changes; each round is checkpointed to cut the lineage.
+    ``edges`` has string columns ``a`` and ``b``. Each round takes the
+    smallest label among a node's neighbours and then jumps each label to its
+    own label (pointer jumping), so long chains settle in few rounds. Each
+    round is checkpointed to cut the lineage; the loop ends when no label
+    changes.
     """
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     both = both.where(F.col("a") != F.col("b")).distinct().checkpoint(eager=True)
-    labels = (both.select(F.col("a").alias("node")).distinct()
-              .withColumn("label", F.col("node"))).checkpoint(eager=True)
+    labels = both.groupBy(F.col("a").alias("node")).agg(
+        F.least(F.min("b"), F.first("a")).alias("label")).checkpoint(eager=True)
     for _ in range(max_rounds):
         spread = (both.join(labels.withColumnRenamed("node", "b"), "b")
                   .groupBy(F.col("a").alias("node")).agg(F.min("label").alias("_l")))
-        new = (labels.join(spread, "node", "left")
-               .select("node", F.least("label", F.coalesce("_l", "label")).alias("label"),
-                       (F.coalesce("_l", "label") < F.col("label")).alias("_changed")))
-        new = new.checkpoint(eager=True)
-        changed = new.where("_changed").limit(1).count()
+        stepped = (labels.join(spread, "node", "left")
+                   .select("node", F.least("label", F.coalesce("_l", "label")).alias("label")))
+        jumped = (stepped.join(stepped.select(F.col("node").alias("label"), F.col("label").alias("_j")),
+                               "label", "left")
+                  .select("node", F.least("label", F.coalesce("_j", "label")).alias("label")))
+        new = (jumped.join(labels.withColumnRenamed("label", "_old"), "node")
+               .select("node", "label", (F.col("label") < F.col("_old")).alias("_changed"))
+               .checkpoint(eager=True))
         labels = new.select("node", "label")
-        if not changed:
+        if new.where("_changed").limit(1).count() == 0:
             break
     return labels

@@ -324,7 +324,15 @@ def import_items(spark, t: Tables, raw: DataFrame, user_id: int = 1, path: str |
     typed.write.mode("errorifexists").parquet(path + "/typed")
     typed = spark.read.parquet(path + "/typed")
 
-    names = dimension_names(raw)
+    # Names of rows that pass the core checks, taken from the typed rows.
+    core = ["description", "location"] + CORE_COUNTS
+    passed = typed.where(F.col("error_field").isNull() | ~F.col("error_field").isin(core))
+    names = (passed.select(F.struct("file_name", "row_no").alias("_first"), F.explode(F.array(*[
+        F.struct(F.lit(k).alias("kind"), F.col("c_" + k).alias("name"))
+        for k in ("location", "category", "project")])).alias("_d"))
+        .where(F.col("_d.name").isNotNull())
+        .groupBy(F.col("_d.kind").alias("kind"), F.col("_d.name").alias("name"))
+        .agg(F.min("_first").alias("_first")))
     resolved, new_loc, new_cat, new_proj = resolve_dimensions(t, names, user_id)
     resolved.write.mode("errorifexists").parquet(path + "/resolved")
     resolved = spark.read.parquet(path + "/resolved")
