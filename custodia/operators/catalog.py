@@ -30,16 +30,32 @@ EXPORT_COLUMNS = [
 ] + schemas.EQUIPMENT_COLUMNS
 
 
-def _named(t: Tables, items: DataFrame) -> DataFrame:
-    """Attach location (inner), category and project (left) names to item rows."""
+def _located(t: Tables, items: DataFrame) -> DataFrame:
+    """Item rows whose location exists, with the location name."""
     loc = F.broadcast(t.locations.select(F.col("id").alias("location_id"),
                                          F.col("name").alias("location")))
+    return items.join(loc, "location_id", "inner")
+
+
+def _with_names(t: Tables, rows: DataFrame, bounded: bool = False) -> DataFrame:
+    """Attach category and project names (NULL when unset or unmatched).
+
+    With ``bounded`` the rows are a page of known small size: only the
+    projects it names are picked out, with the page broadcast, and those are
+    broadcast back, so the project table is scanned but never shuffled.
+    """
     cat = F.broadcast(t.categories.select(F.col("id").alias("category_id"),
                                           F.col("name").alias("category")))
     proj = t.projects.select(F.col("id").alias("project_id"), F.col("name").alias("project"))
-    return (items.join(loc, "location_id", "inner")
-            .join(cat, "category_id", "left")
-            .join(proj, "project_id", "left"))
+    if bounded:
+        wanted = F.broadcast(rows.select("project_id").where(F.col("project_id").isNotNull()))
+        proj = F.broadcast(proj.join(wanted.distinct(), "project_id", "left_semi"))
+    return rows.join(cat, "category_id", "left").join(proj, "project_id", "left")
+
+
+def _named(t: Tables, items: DataFrame) -> DataFrame:
+    """Attach location (inner), category and project (left) names to item rows."""
+    return _with_names(t, _located(t, items))
 
 
 def with_flags(items: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
@@ -87,11 +103,16 @@ def take_page(filtered: DataFrame, order: list, page: int = 1, limit: int = 50)
 def catalog_page(t: Tables, as_of: dt.date | str | None = None, location: str | None = None,
                  search: str | None = None, low_stock_only: bool = False,
                  calibration_due_only: bool = False, page: int = 1, limit: int = 50) -> DataFrame:
-    """Filtered catalogue page by description (binary order), then id, with the total."""
-    filtered = filter_items(item_catalog(t, as_of), location, search, low_stock_only,
-                            calibration_due_only)
+    """Filtered catalogue page by description (binary order), then id, with the total.
+
+    Filters, count and top-k need only the items and their location; the
+    category and project names are attached to the page rows alone.
+    """
+    filtered = filter_items(with_flags(_located(t, t.items), as_of), location, search,
+                            low_stock_only, calibration_due_only)
     rows = take_page(filtered, [F.col("description"), F.col("id")], page, limit)
-    return with_total(rows, filtered)
+    named = _with_names(t, rows, bounded=True).select(*CATALOG_COLUMNS)
+    return with_total(named, filtered)
 
 
 def item_detail(t: Tables, ids: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:

@@ -43,27 +43,42 @@ def sparse_lookup(rows: DataFrame, present: Column, lookup: DataFrame, key: str,
     return hit.unionByName(miss)
 
 
-def ledger_history(t: Tables) -> DataFrame:
-    """Every ledger row whose item and actor exist, with names resolved; undone rows kept.
-
-    ``from_user_name`` is set on a recipient's borrow row whose source is a
-    transfer made to that user; the sender's own remainder gets NULL.
-    """
+def _base_history(t: Tables) -> DataFrame:
+    """Ledger rows whose item and actor exist, with the item description and actor name."""
     items = t.items.select(F.col("id").alias("item_id"), F.col("description").alias("item"))
-    base = (t.ledger.join(items, "item_id", "inner")
+    return (t.ledger.join(items, "item_id", "inner")
             .join(_names(t.users, "user_id", "user"), "user_id", "inner"))
 
-    named = sparse_lookup(base, F.col("cancelled_by").isNotNull(),
-                          _names(t.users, "cancelled_by", "cancelled_by_name"),
+
+def _attach_names(t: Tables, rows: DataFrame, bounded: bool = False) -> DataFrame:
+    """Canceller, recipient and transfer-sender names for history rows.
+
+    ``from_user_name`` is set on a recipient's borrow row whose source is a
+    transfer made to that user; the sender's own remainder gets NULL. With
+    ``bounded`` the rows are a page of known small size, and only the users
+    and transfers it names are picked out (with the page broadcast).
+    """
+    users, ledger = t.users, t.ledger
+    if bounded:
+        keys = F.broadcast(rows.select(F.explode(F.array("cancelled_by", "to_user_id")).alias("id"))
+                           .where(F.col("id").isNotNull()).distinct())
+        sources = F.broadcast(rows.select(F.col("source_tx_id").alias("id"))
+                              .where(F.col("id").isNotNull()).distinct())
+        ledger = F.broadcast(ledger.join(sources, "id", "left_semi"))
+        senders = F.broadcast(ledger.select(F.col("user_id").alias("id")).distinct())
+        users = F.broadcast(users.join(keys.unionByName(senders), "id", "left_semi"))
+
+    named = sparse_lookup(rows, F.col("cancelled_by").isNotNull(),
+                          _names(users, "cancelled_by", "cancelled_by_name"),
                           "cancelled_by", "cancelled_by_name")
     named = sparse_lookup(named, F.col("to_user_id").isNotNull(),
-                          _names(t.users, "to_user_id", "to_user_name"),
+                          _names(users, "to_user_id", "to_user_name"),
                           "to_user_id", "to_user_name")
 
-    transfers = (t.ledger.where(F.col("action") == "transfer")
+    transfers = (ledger.where(F.col("action") == "transfer")
                  .select(F.col("id").alias("source_tx_id"), F.col("user_id").alias("_sender"),
                          F.col("to_user_id").alias("_recipient")))
-    senders = (transfers.join(_names(t.users, "_sender", "from_user_name"), "_sender", "inner")
+    senders = (transfers.join(_names(users, "_sender", "from_user_name"), "_sender", "inner")
                .select("source_tx_id", "_recipient", "from_user_name"))
     is_received = (F.col("action") == "borrow") & F.col("source_tx_id").isNotNull()
     received = named.where(is_received).join(senders, "source_tx_id", "left").withColumn(
@@ -73,6 +88,11 @@ def ledger_history(t: Tables) -> DataFrame:
     return received.select(*HISTORY_COLUMNS).unionByName(others.select(*HISTORY_COLUMNS))
 
 
+def ledger_history(t: Tables) -> DataFrame:
+    """Every ledger row whose item and actor exist, with names resolved; undone rows kept."""
+    return _attach_names(t, _base_history(t))
+
+
 def scope_history(history: DataFrame, viewer_id: int, viewer_role: str,
                   user_id: int | None = None) -> DataFrame:
     """Employees see only their own rows; managers and admins see all, or one chosen user."""
@@ -101,17 +121,18 @@ def history_page(t: Tables, viewer_id: int, viewer_role: str, user_id: int | Non
     """Scoped, filtered history page, newest first, with the total of matching rows."""
     from custodia.operators.catalog import take_page, with_total
 
-    visible = filter_history(scope_history(ledger_history(t), viewer_id, viewer_role, user_id),
+    visible = filter_history(scope_history(_base_history(t), viewer_id, viewer_role, user_id),
                              item_id, search, action)
     rows = take_page(visible, [F.col("created_at").desc(), F.col("id").desc()], page, limit)
-    return with_total(rows, visible)
+    # Names that filters never use are looked up for the page rows only.
+    return with_total(_attach_names(t, rows, bounded=True), visible)
 
 
 def history_export_rows(t: Tables, viewer_id: int, viewer_role: str,
                         user_id: int | None = None, item_id: int | None = None,
                         search: str | None = None, action: str | None = None) -> DataFrame:
     """Visible history for export, newest first, time as ISO text with milliseconds."""
-    visible = filter_history(scope_history(ledger_history(t), viewer_id, viewer_role, user_id),
+    visible = filter_history(scope_history(_base_history(t), viewer_id, viewer_role, user_id),
                              item_id, search, action)
     return (visible.select(
         "id", F.date_format("created_at", "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'").alias("created_at"),
