@@ -212,19 +212,33 @@ def _fold_input(t: Tables, fold_cmds: DataFrame, item_keys: DataFrame) -> DataFr
 
 # ---------------------------------------------------------------- the fold
 
+_INPUT_INTS = [f.name for f in FOLD_INPUT.fields
+               if isinstance(f.dataType, (T.IntegerType, T.LongType))]
+
+
+def _records(pdf: pd.DataFrame) -> list[dict]:
+    """Rows as dicts with None for every NULL and Python ints for integer columns.
+
+    Built from whole columns at a time (``tolist``), so the fold never
+    probes single values for NaN and pandas never boxes them one by one.
+    """
+    names = list(pdf.columns)
+    cols = []
+    for c in names:
+        values = pdf[c].tolist()
+        if c in _INPUT_INTS:
+            values = [None if v is None or v != v else int(v) for v in values]
+        elif pdf[c].dtype.kind in "fM" or pdf[c].dtype == object:
+            values = [None if v is None or v != v or v is pd.NaT else v for v in values]
+        cols.append(values)
+    return [dict(zip(names, row)) for row in zip(*cols)]
+
+
 def _val(v):
-    if v is None:
-        return None
-    try:
-        if pd.isna(v):
-            return None
-    except (TypeError, ValueError):
-        pass
     return v
 
 
 def _int(v):
-    v = _val(v)
     return None if v is None else int(v)
 
 
@@ -235,7 +249,7 @@ def make_fold(base_id: int, legacy_fallback: bool = True):
 
     def fold_bucket(pdf: pd.DataFrame) -> pd.DataFrame:
         by_item: dict[int, list[dict]] = {}
-        for r in pdf.to_dict("records"):
+        for r in _records(pdf):
             by_item.setdefault(int(r["item_key"]), []).append(r)
         out: list[dict] = []
         for item_key, recs in by_item.items():
@@ -547,7 +561,7 @@ def _undo(c, rows, children, set_row, stock, newest, legacy_fallback):
 
 
 def _frame(out: list[dict]) -> pd.DataFrame:
-    return pandas_frame(out, FOLD_OUTPUT)
+    return pandas_frame(out, FOLD_OUTPUT, group_by="kind")
 
 
 # ---------------------------------------------------------------- the job
