@@ -110,7 +110,8 @@ def catalog_page(t: Tables, as_of: dt.date | str | None = None, location: str |
     """
     filtered = filter_items(with_flags(_located(t, t.items), as_of), location, search,
                             low_stock_only, calibration_due_only)
-    rows = take_page(filtered, [F.col("description"), F.col("id")], page, limit)
+    # Saved once (at most ``limit`` rows), since the name lookup reads it twice.
+    rows = take_page(filtered, [F.col("description"), F.col("id")], page, limit).checkpoint(eager=True)
     named = _with_names(t, rows, bounded=True).select(*CATALOG_COLUMNS)
     return with_total(named, filtered)
 

@@ -123,7 +123,10 @@ def history_page(t: Tables, viewer_id: int, viewer_role: str, user_id: int | Non
 
     visible = filter_history(scope_history(_base_history(t), viewer_id, viewer_role, user_id),
                              item_id, search, action)
-    rows = take_page(visible, [F.col("created_at").desc(), F.col("id").desc()], page, limit)
+    # The page (at most ``limit`` rows) is saved once: the name lookups below
+    # read it several times and must not repeat the top-k.
+    rows = take_page(visible, [F.col("created_at").desc(), F.col("id").desc()], page,
+                     limit).checkpoint(eager=True)
     # Names that filters never use are looked up for the page rows only.
     return with_total(_attach_names(t, rows, bounded=True), visible)
 
