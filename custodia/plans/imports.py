@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from custodia import schemas
 from custodia.operators import audit, catalog, history, imports
 from custodia.session import work_path
 from custodia.sources.csv_files import write_csv
@@ -181,7 +182,6 @@ def export_reimport_roundtrip(spark: SparkSession, root: str, out: str | None =
     One row per item whose stored fields differ afterwards: id and the names
     of the changed columns (new items count as changed in every column).
     """
-    from custodia import schemas
     from custodia.sources.csv_files import read_item_csv
 
     t = scan_tables(spark, root)
@@ -198,3 +198,12 @@ def export_reimport_roundtrip(spark: SparkSession, root: str, out: str | None =
         if c != "id"]))
     return (both.select(F.coalesce("b_id", "a_id").alias("id"), changed.alias("changed"))
             .where(F.size("changed") > 0))
+
+
+CATALOG_EXPORT_SQL = """SELECT CAST(e.id AS VARCHAR) AS id, e.part_id, e.description, c.name AS category,
+  l.name AS location, e.sub_location, CAST(e.qty_found AS VARCHAR) AS qty_found,
+  CAST(e.qty_needed AS VARCHAR) AS qty_needed, CAST(e.qty_available AS VARCHAR) AS qty_available,
+  CAST(e.low_stock_threshold AS VARCHAR) AS low_stock_threshold, p.name AS project, e.notes, """ + ", ".join(
+    f"CAST(e.{c} AS VARCHAR) AS {c}" for c in schemas.EQUIPMENT_COLUMNS) + """
+FROM equipment e JOIN locations l ON l.id = e.location_id
+LEFT JOIN categories c ON c.id = e.category_id LEFT JOIN projects p ON p.id = e.project_id"""

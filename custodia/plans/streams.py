@@ -23,6 +23,19 @@ FROM c WHERE action IN ('take', 'borrow', 'return', 'breakdown', 'transfer')
 GROUP BY 1, 2, 3"""
 
 
+COMMAND_STREAM_INGEST_SQL = """SELECT DISTINCT seq, ts, user_id, role, action, item_id,
+  CAST(coalesce(qty, 1) AS INTEGER) AS qty, notes, borrow_id, to_user_id, project_id, tx_id
+FROM commands
+WHERE NOT coalesce(action NOT IN ('take','borrow','return','breakdown','transfer','assign_to_project',
+                                  'release_from_project','undo')
+    OR coalesce(qty, 1) < 1
+    OR (action <> 'undo' AND item_id IS NULL)
+    OR (action = 'undo' AND tx_id IS NULL)
+    OR (action = 'transfer' AND (to_user_id IS NULL OR to_user_id < 1))
+    OR (action = 'assign_to_project' AND (project_id IS NULL OR project_id < 1))
+    OR (borrow_id IS NOT NULL AND borrow_id < 1), true)"""
+
+
 def _dirs(spark: SparkSession, name: str, out: str | None) -> tuple[str, str]:
     out = out or work_path(spark, name)
     return out, os.path.join(out, "_checkpoint")
