@@ -207,3 +207,47 @@ CATALOG_EXPORT_SQL = """SELECT CAST(e.id AS VARCHAR) AS id, e.part_id, e.descrip
     f"CAST(e.{c} AS VARCHAR) AS {c}" for c in schemas.EQUIPMENT_COLUMNS) + """
 FROM equipment e JOIN locations l ON l.id = e.location_id
 LEFT JOIN categories c ON c.id = e.category_id LEFT JOIN projects p ON p.id = e.project_id"""
+
+
+def _row_checks_sql() -> str:
+    """The import row checks as plain SQL, one CASE per field in the fixed check order."""
+    def cell(c):
+        return f"nullif({_TRIM_SQL.format(c=c)}, '')"
+
+    def number(c):
+        x = f"c_{c}"
+        octal = (f"list_reduce(list_transform(string_split(substr({x}, 3), ''), "
+                 f"lambda d: CAST(d AS BIGINT)), lambda a, b: a * 8 + b)")
+        return (f"CASE WHEN regexp_full_match({x}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+                f"THEN TRY_CAST({x} AS DOUBLE) "
+                f"WHEN regexp_full_match({x}, '0[xX][0-9a-fA-F]+|0[bB][01]+') "
+                f"THEN CAST(TRY_CAST(lower({x}) AS BIGINT) AS DOUBLE) "
+                f"WHEN regexp_full_match({x}, '0[oO][0-7]+') THEN CAST({octal} AS DOUBLE) END")
+
+    def count_ok(c):
+        n = f"n_{c}"
+        return (f"(c_{c} IS NULL OR coalesce({n} >= 0 AND {n} = floor({n}) AND NOT isinf({n}), false))")
+
+    checks = [("description", "c_description IS NOT NULL"), ("location", "c_location IS NOT NULL")]
+    for f in imports.CORE_COUNTS + imports.EXTRA_COUNTS:
+        checks.append((f, count_ok(f)))
+    words = "'yes', 'true', '1', 'y', 'no', 'false', '0', 'n'"
+    for f in imports.FLAG_FIELDS:
+        checks.append((f, f"(c_{f} IS NULL OR lower(c_{f}) IN ({words}))"))
+    for f in imports.DATE_FIELDS:
+        checks.append((f, f"(c_{f} IS NULL OR regexp_full_match(c_{f}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}'))"))
+    checks.append(("calibration_alert_unit",
+                   "(c_calibration_alert_unit IS NULL OR lower(c_calibration_alert_unit) IN ('days', 'months'))"))
+    error = "CASE " + " ".join(f"WHEN NOT {ok} THEN '{name}'" for name, ok in checks) + " END"
+    counts = imports.CORE_COUNTS + imports.EXTRA_COUNTS
+    typed = ", ".join(
+        f"CASE WHEN c_{f} IS NOT NULL AND {count_ok(f)} THEN TRY_CAST(n_{f} AS BIGINT) END AS {f}"
+        for f in imports.CORE_COUNTS)
+    return (f"WITH c AS (SELECT file_name, row_no, "
+            + ", ".join(f"{cell(f)} AS c_{f}" for f in schemas.IMPORT_FIELDS)
+            + " FROM import_rows), n AS (SELECT *, "
+            + ", ".join(f"{number(f)} AS n_{f}" for f in counts)
+            + f" FROM c) SELECT file_name, row_no, {error} AS error_field, {typed} FROM n")
+
+
+IMPORT_ROW_VALIDATION_SQL = _row_checks_sql()
