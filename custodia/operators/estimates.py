@@ -70,7 +70,7 @@ def daily_outflow(ledger: DataFrame) -> DataFrame:
             .groupBy("item_id", "day").agg(F.sum("net").alias("net")))
 
 
-def stockout_forecast(t: Tables, as_of: dt.date | str | None = None, window_days: int = 90,
+def stockout_forecast(t: Tables, as_of: dt.date | str | None = None, window_days: int = 365,
                       horizon_days: int = 28) -> DataFrame:
     """Items expected to run out of stock within ``horizon_days`` after ``as_of``.
 

@@ -35,7 +35,7 @@ def loan_duration_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stockout_forecast(spark: SparkSession, root: str, as_of: dt.date | str | None = None,
-                      window_days: int = 90, horizon_days: int = 28) -> DataFrame:
+                      window_days: int = 365, horizon_days: int = 28) -> DataFrame:
     """Items expected to run out within the horizon, from their recent consumption rate."""
     return estimates.stockout_forecast(scan_tables(spark, root), as_of, window_days, horizon_days)
 

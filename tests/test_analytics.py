@@ -51,3 +51,28 @@ def test_forecast_ranks_fast_movers(spark, sf001):
 
 def test_user_directory(spark, sf001):
     assert reports.user_directory(spark, sf001).columns == ["id", "full_name"]
+
+
+def test_forecast_beats_no_change_on_held_out_weeks(spark, sf01):
+    """Fit on history up to a cutoff, then compare predicted with actual outflow after it.
+
+    The rate is a mean, so it is judged by squared error; demand per item is
+    intermittent, so absolute error would favour always predicting zero.
+    """
+    from pyspark.sql import functions as F
+
+    from custodia.sources.tables import scan_tables
+
+    cutoff, horizon = "2025-12-01", 28
+    t = scan_tables(spark, sf01)
+    fc = estimates.stockout_forecast(t, as_of=cutoff, horizon_days=horizon)
+    actual = (estimates.daily_outflow(t.ledger)
+              .where((F.col("day") > F.lit(cutoff).cast("date"))
+                     & (F.col("day") <= F.date_add(F.lit(cutoff).cast("date"), horizon)))
+              .groupBy("item_id").agg(F.sum("net").alias("actual")))
+    joined = (fc.select("item_id", (F.col("daily_rate") * horizon).alias("predicted"))
+              .join(actual, "item_id", "left").fillna({"actual": 0}))
+    err = joined.agg(F.sqrt(F.avg((F.col("predicted") - F.col("actual")) ** 2)).alias("model"),
+                     F.sqrt(F.avg(F.col("actual") ** 2)).alias("naive"),
+                     F.corr("predicted", "actual").alias("corr")).first()
+    assert err.model < err.naive and err.corr > 0.3
