@@ -608,7 +608,23 @@ def apply_commands(spark: SparkSession, t: Tables, commands: DataFrame, authoriz
                "item_id", "qty", F.col("tx_id")).write.mode("errorifexists").parquet(path + "/refused")
     fold = spark.read.parquet(path + "/fold")
     refused = spark.read.parquet(path + "/refused")
+    changes, stock = _changes(fold)
+    ledger = (t.ledger.join(changes.select("id"), "id", "left_anti")
+              .unionByName(changes))
+    return _result(spark, ledger, merge_items(t.items, stock), fold, refused, path)
+
+
+def _changes(fold: DataFrame) -> tuple[DataFrame, DataFrame]:
+    changes = fold.where(F.col("kind") == "l").select(
+        *[F.col("l_" + c).alias(c) for c in schemas.LEDGER_COLUMNS])
+    stock = fold.where(F.col("kind") == "i").select(
+        F.col("item_key").alias("id"), F.col("i_qty").alias("qty_available"),
+        F.col("i_project").alias("project_id"))
+    return changes, stock
 
+
+def _result(spark: SparkSession, ledger: DataFrame, items: DataFrame, fold: DataFrame,
+            refused: DataFrame, path: str) -> CustodyResult:
     outcomes = fold.where(F.col("kind") == "o").select(
         "seq", "ok", "error", F.col("item_key").alias("item_id"), "qty", "qty_available",
         "transaction_id", "source", "remainder", "project_id", "tx_id")
@@ -616,21 +632,78 @@ def apply_commands(spark: SparkSession, t: Tables, commands: DataFrame, authoriz
     refused_out = refused.select(*[refused[c] if c in refused.columns else none[c].alias(c)
                                    for c in OUTCOME_COLUMNS])
     outcomes = outcomes.unionByName(refused_out)
-    changes = fold.where(F.col("kind") == "l").select(
-        *[F.col("l_" + c).alias(c) for c in schemas.LEDGER_COLUMNS])
-    stock = fold.where(F.col("kind") == "i").select(
-        F.col("item_key").alias("id"), F.col("i_qty").alias("qty_available"),
-        F.col("i_project").alias("project_id"))
+    changes, stock = _changes(fold)
     alerts = fold.where(F.col("kind") == "a").select(
         F.col("item_key").alias("item_id"), "seq", "ts", "qty_available",
         F.col("i_threshold").alias("low_stock_threshold"), "alert")
-
-    ledger = (t.ledger.join(changes.select("id"), "id", "left_anti")
-              .unionByName(changes))
-    items = merge_items(t.items, stock)
     return CustodyResult(outcomes, changes, stock, alerts, ledger, items, path)
 
 
+def overlay(base: Tables, changes: DataFrame, stock: DataFrame) -> Tables:
+    """Stored tables with changed ledger rows and item stock replaced by id.
+
+    ``changes`` and ``stock`` may hold several versions of a row, each with a
+    ``version``; the highest wins. Only the change sets are aggregated; the
+    stored tables are anti-joined against the changed ids.
+    """
+    latest = (changes.groupBy("id")
+              .agg(F.max_by(F.struct(*schemas.LEDGER_COLUMNS), "version").alias("r"))
+              .select("r.*"))
+    items = (stock.groupBy("id")
+             .agg(F.max_by(F.struct("qty_available", "project_id"), "version").alias("r"))
+             .select("id", "r.qty_available", "r.project_id"))
+    ledger = base.ledger.join(latest.select("id"), "id", "left_anti").unionByName(latest)
+    return base.replace(ledger=ledger, items=merge_items(base.items, items))
+
+
+def apply_in_ranges(spark: SparkSession, t: Tables, commands: DataFrame,
+                    max_per_item: int = 1_000_000, authorize: bool = True,
+                    legacy_fallback: bool = True, path: str | None = None) -> CustodyResult:
+    """Apply a command log in consecutive ``seq`` ranges when one item is too busy for one task.
+
+    The busiest item's command count decides the number of ranges, so no
+    item's group holds more than about ``max_per_item`` commands. Ranges run
+    one after the other, each against the tables overlaid with the changes of
+    the ranges before it, so the outcome equals a single pass. Only the range
+    boundaries (approximate quantiles of ``seq``) reach the driver.
+    """
+    path = path or work_path(spark, "custody-ranges")
+    cmds = commands.dropDuplicates(["seq"])
+    busiest = (cmds.groupBy("item_id").count().agg(F.max("count")).first()[0]) or 0
+    ranges = max(1, -(-busiest // max_per_item))
+    if ranges == 1:
+        return apply_commands(spark, t, cmds, authorize, legacy_fallback, path=path + "/r0")
+    cuts = cmds.approxQuantile("seq", [i / ranges for i in range(1, ranges)], 0.001)
+    bounds = [None] + sorted(set(cuts)) + [None]
+    base_id = t.ledger.agg(F.max("id")).first()[0] or 0
+    current = t
+    for i in range(len(bounds) - 1):
+        lo, hi = bounds[i], bounds[i + 1]
+        part = cmds
+        if lo is not None:
+            part = part.where(F.col("seq") > lo)
+        if hi is not None:
+            part = part.where(F.col("seq") <= hi)
+        res = apply_commands(spark, current, part, authorize, legacy_fallback, base_id=base_id,
+                             path=f"{path}/r{i}")
+        res.changes.withColumn("version", F.lit(i)).write.mode("errorifexists").parquet(
+            f"{path}/changes/r={i}")
+        res.stock.withColumn("version", F.lit(i)).write.mode("errorifexists").parquet(
+            f"{path}/stock/r={i}")
+        current = overlay(t, spark.read.parquet(f"{path}/changes"),
+                          spark.read.parquet(f"{path}/stock"))
+    fold = spark.read.parquet(f"{path}/r*/fold")
+    refused = spark.read.parquet(f"{path}/r*/refused")
+    res = _result(spark, current.ledger, current.items, fold, refused, path)
+    # A row changed in several ranges is reported once, in its last version.
+    last = overlay(t.replace(ledger=t.ledger.limit(0), items=t.items.limit(0)),
+                   spark.read.parquet(f"{path}/changes"), spark.read.parquet(f"{path}/stock"))
+    stock = (spark.read.parquet(f"{path}/stock").groupBy("id")
+             .agg(F.max_by(F.struct("qty_available", "project_id"), "version").alias("r"))
+             .select("id", "r.qty_available", "r.project_id"))
+    return CustodyResult(res.outcomes, last.ledger, stock, res.alerts, res.ledger, res.items, path)
+
+
 def merge_items(items: DataFrame, stock: DataFrame) -> DataFrame:
     """Items with new stock and project ids for the touched rows."""
     s = stock.select("id", F.col("qty_available").alias("_q"), F.col("project_id").alias("_p"),

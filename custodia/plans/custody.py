@@ -83,8 +83,9 @@ def open_loan_resolution(spark: SparkSession, root: str) -> DataFrame:
 def _run(spark: SparkSession, root: str, commands: DataFrame, authorize: bool,
          legacy_fallback: bool = True) -> custody.CustodyResult:
     t = scan_tables(spark, root)
-    result = custody.apply_commands(spark, t, commands, authorize=authorize,
-                                    legacy_fallback=legacy_fallback)
+    # Split into consecutive seq ranges only if one item has too many commands for one task.
+    result = custody.apply_in_ranges(spark, t, commands, authorize=authorize,
+                                     legacy_fallback=legacy_fallback)
     custody.write_state(result, result.path + "/state")
     return result
 

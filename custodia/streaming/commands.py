@@ -113,13 +113,10 @@ def current_tables(spark: SparkSession, base: Tables, out: str, before_batch: in
     if before_batch is None or before_batch == 0:
         return base
     changes = (spark.read.parquet(f"{out}/changes").where(F.col("batch_id") < before_batch)
-               .groupBy("id").agg(F.max_by(F.struct(*schemas.LEDGER_COLUMNS), "batch_id").alias("r"))
-               .select("r.*"))
+               .withColumnRenamed("batch_id", "version"))
     stock = (spark.read.parquet(f"{out}/stock").where(F.col("batch_id") < before_batch)
-             .groupBy("id").agg(F.max_by(F.struct("qty_available", "project_id"), "batch_id").alias("r"))
-             .select("id", "r.qty_available", "r.project_id"))
-    ledger = base.ledger.join(changes.select("id"), "id", "left_anti").unionByName(changes)
-    return base.replace(ledger=ledger, items=custody.merge_items(base.items, stock))
+             .withColumnRenamed("batch_id", "version"))
+    return custody.overlay(base, changes, stock)
 
 
 def apply_stream(spark: SparkSession, base: Tables, source: str, out: str, checkpoint: str,

@@ -67,3 +67,17 @@ def test_results_do_not_depend_on_bucketing(spark):
     a = custody.apply_commands(spark, t, log, base_id=0, buckets=1).outcomes.collect()
     b = custody.apply_commands(spark, t, log, base_id=0, buckets=64).outcomes.collect()
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+
+
+def test_seq_ranges_give_the_same_result(spark):
+    rng = random.Random(19)
+    items = [1, 2, 3]
+    t = tables(spark, [item_row(i, 15, threshold=4) for i in items])
+    log = commands(spark, random_log(rng, items, 25))
+    one = custody.apply_commands(spark, t, log, base_id=0)
+    ranged = custody.apply_in_ranges(spark, t, log, max_per_item=10)
+    assert sorted(map(tuple, one.outcomes.collect())) == sorted(map(tuple, ranged.outcomes.collect()))
+    assert sorted(map(tuple, one.ledger.collect())) == sorted(map(tuple, ranged.ledger.collect()))
+    assert sorted(map(tuple, one.items.collect())) == sorted(map(tuple, ranged.items.collect()))
+    assert sorted(map(tuple, one.alerts.collect())) == sorted(map(tuple, ranged.alerts.collect()))
+    assert sorted(map(tuple, one.changes.collect())) == sorted(map(tuple, ranged.changes.collect()))
