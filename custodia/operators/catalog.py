@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from custodia import schemas
 from custodia.functions.alerts import calibration_due, low_stock
 from custodia.functions.text import contains_ignoring_case
+from custodia.session import saved
 from custodia.sources.tables import Tables
 
 CATALOG_COLUMNS = [
@@ -111,7 +112,7 @@ def catalog_page(t: Tables, as_of: dt.date | str | None = None, location: str |
     filtered = filter_items(with_flags(_located(t, t.items), as_of), location, search,
                             low_stock_only, calibration_due_only)
     # Saved once (at most ``limit`` rows), since the name lookup reads it twice.
-    rows = take_page(filtered, [F.col("description"), F.col("id")], page, limit).checkpoint(eager=True)
+    rows = saved(take_page(filtered, [F.col("description"), F.col("id")], page, limit))
     named = _with_names(t, rows, bounded=True).select(*CATALOG_COLUMNS)
     return with_total(named, filtered)
 

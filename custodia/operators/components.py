@@ -7,6 +7,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from custodia.session import saved
+
 
 def connected_labels(spark: SparkSession, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Component label (smallest node) of every node of an undirected graph.
@@ -18,9 +20,9 @@ def connected_labels(spark: SparkSession, edges: DataFrame, max_rounds: int = 64
     changes.
     """
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    both = both.where(F.col("a") != F.col("b")).distinct().checkpoint(eager=True)
-    labels = both.groupBy(F.col("a").alias("node")).agg(
-        F.least(F.min("b"), F.first("a")).alias("label")).checkpoint(eager=True)
+    both = saved(both.where(F.col("a") != F.col("b")).distinct())
+    labels = saved(both.groupBy(F.col("a").alias("node")).agg(
+        F.least(F.min("b"), F.first("a")).alias("label")))
     for _ in range(max_rounds):
         spread = (both.join(labels.withColumnRenamed("node", "b"), "b")
                   .groupBy(F.col("a").alias("node")).agg(F.min("label").alias("_l")))
@@ -29,9 +31,8 @@ def connected_labels(spark: SparkSession, edges: DataFrame, max_rounds: int = 64
         jumped = (stepped.join(stepped.select(F.col("node").alias("label"), F.col("label").alias("_j")),
                                "label", "left")
                   .select("node", F.least("label", F.coalesce("_j", "label")).alias("label")))
-        new = (jumped.join(labels.withColumnRenamed("label", "_old"), "node")
-               .select("node", "label", (F.col("label") < F.col("_old")).alias("_changed"))
-               .checkpoint(eager=True))
+        new = saved(jumped.join(labels.withColumnRenamed("label", "_old"), "node")
+                    .select("node", "label", (F.col("label") < F.col("_old")).alias("_changed")))
         labels = new.select("node", "label")
         if new.where("_changed").limit(1).count() == 0:
             break

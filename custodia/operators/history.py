@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from custodia.functions.text import contains_ignoring_case
+from custodia.session import saved
 from custodia.sources.tables import Tables
 
 HISTORY_COLUMNS = [
@@ -125,8 +126,8 @@ def history_page(t: Tables, viewer_id: int, viewer_role: str, user_id: int | Non
                              item_id, search, action)
     # The page (at most ``limit`` rows) is saved once: the name lookups below
     # read it several times and must not repeat the top-k.
-    rows = take_page(visible, [F.col("created_at").desc(), F.col("id").desc()], page,
-                     limit).checkpoint(eager=True)
+    rows = saved(take_page(visible, [F.col("created_at").desc(), F.col("id").desc()], page,
+                           limit))
     # Names that filters never use are looked up for the page rows only.
     return with_total(_attach_names(t, rows, bounded=True), visible)
 

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from custodia.session import saved
+
 
 def lineage_roots(spark: SparkSession, ledger: DataFrame) -> DataFrame:
     """id, root_id and depth (links followed to existing rows) for every ledger row."""
@@ -28,7 +30,7 @@ def lineage_roots(spark: SparkSession, ledger: DataFrame) -> DataFrame:
                      F.coalesce("parent", "id").alias("anc"),
                      F.when(F.col("parent").isNull(), 0).otherwise(1).cast("long").alias("depth"),
                      (F.col("parent").isNull() | F.col("_root").isNotNull()).alias("fin")))
-    state = state.checkpoint(eager=True)
+    state = saved(state)
     reach = 1
     while reach <= total:
         open_rows = state.where(~F.col("fin"))
@@ -39,7 +41,7 @@ def lineage_roots(spark: SparkSession, ledger: DataFrame) -> DataFrame:
         advanced = open_rows.join(step, "anc").select(
             "id", F.col("_anc").alias("anc"), (F.col("depth") + F.col("_d")).alias("depth"),
             F.col("_fin").alias("fin"))
-        state = state.where(F.col("fin")).unionByName(advanced).checkpoint(eager=True)
+        state = saved(state.where(F.col("fin")).unionByName(advanced))
         reach *= 2
     return state.select("id", F.when(F.col("fin"), F.col("anc")).alias("root_id"),
                         F.when(F.col("fin"), F.col("depth")).cast("int").alias("depth"))

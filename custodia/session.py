@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall time, ANSI arithmetic, and adaptive
 # execution so skewed keys (one item holds a tenth of the ledger) are split at
@@ -69,3 +69,12 @@ def work_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared work folder."""
     base = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
     return os.path.join(base.rstrip("/"), "custodia-work", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def saved(df: DataFrame) -> DataFrame:
+    """``df`` computed once and saved under the checkpoint folder, with its lineage cut.
+
+    Makes sure the session has a checkpoint folder first (see ``checkpoint_root``).
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
