@@ -87,6 +87,17 @@ def command_checks(commands: DataFrame) -> DataFrame:
             .withColumn("error", F.when(bad, F.lit("INVALID"))))
 
 
+def action_checks(commands: DataFrame) -> DataFrame:
+    """The checks of the single-action jobs: only a custody quantity below 1 and a
+    transfer without recipient are INVALID; everything else is decided by the fold."""
+    a = F.col("action")
+    qty = F.coalesce(F.col("qty"), F.lit(1))
+    bad = ((a.isin(CUSTODY_ACTIONS) & (qty < 1))
+           | ((a == "transfer") & F.col("to_user_id").isNull()))
+    return (commands.withColumn("qty", qty.cast("int"))
+            .withColumn("error", F.when(F.coalesce(bad, F.lit(False)), F.lit("INVALID"))))
+
+
 def effective_role(commands: DataFrame, users: DataFrame) -> DataFrame:
     """The command's role when given, else the actor's stored role (NULL when unknown)."""
     roles = users.select(F.col("id").alias("user_id"), F.col("user_role").alias("_stored_role"))
@@ -105,9 +116,10 @@ def role_allowed(action: Column, role: Column) -> Column:
 
 # ---------------------------------------------------------------- preparation
 
-def _prepared(t: Tables, commands: DataFrame, authorize: bool) -> DataFrame:
+def _prepared(t: Tables, commands: DataFrame, authorize: bool, strict: bool = True) -> DataFrame:
     """Distinct commands with checks, facts and the item each one is routed to."""
-    cmds = command_checks(commands.dropDuplicates(["seq"]))
+    checks = command_checks if strict else action_checks
+    cmds = checks(commands.dropDuplicates(["seq"]))
     cmds = effective_role(cmds, t.users)
     if authorize:
         cmds = cmds.withColumn("error", F.coalesce(
@@ -581,14 +593,19 @@ class CustodyResult:
 
 def apply_commands(spark: SparkSession, t: Tables, commands: DataFrame, authorize: bool = True,
                    legacy_fallback: bool = True, base_id: int | None = None,
-                   path: str | None = None, buckets: int | None = None) -> CustodyResult:
-    """Apply a mixed command log in ``seq`` order, one atomic command at a time."""
+                   path: str | None = None, buckets: int | None = None,
+                   strict: bool = True) -> CustodyResult:
+    """Apply a mixed command log in ``seq`` order, one atomic command at a time.
+
+    ``strict`` applies the full shape check of incoming commands; without it
+    only the checks of the single-action jobs apply (``action_checks``).
+    """
     path = path or work_path(spark, "custody")
     if base_id is None:
         base_id = t.ledger.agg(F.max("id")).first()[0] or 0
     # The checked, routed commands are read by several branches below; write
     # them once so the log is deduplicated and joined a single time.
-    _prepared(t, commands, authorize).write.mode("errorifexists").parquet(path + "/commands")
+    _prepared(t, commands, authorize, strict).write.mode("errorifexists").parquet(path + "/commands")
     cmds = spark.read.parquet(path + "/commands")
 
     pre = cmds.where(F.col("error").isNotNull() | F.col("item_key").isNull())
@@ -658,7 +675,8 @@ def overlay(base: Tables, changes: DataFrame, stock: DataFrame) -> Tables:
 
 def apply_in_ranges(spark: SparkSession, t: Tables, commands: DataFrame,
                     max_per_item: int = 1_000_000, authorize: bool = True,
-                    legacy_fallback: bool = True, path: str | None = None) -> CustodyResult:
+                    legacy_fallback: bool = True, path: str | None = None,
+                    strict: bool = True) -> CustodyResult:
     """Apply a command log in consecutive ``seq`` ranges when one item is too busy for one task.
 
     The busiest item's command count decides the number of ranges, so no
@@ -672,7 +690,8 @@ def apply_in_ranges(spark: SparkSession, t: Tables, commands: DataFrame,
     busiest = (cmds.groupBy("item_id").count().agg(F.max("count")).first()[0]) or 0
     ranges = max(1, -(-busiest // max_per_item))
     if ranges == 1:
-        return apply_commands(spark, t, cmds, authorize, legacy_fallback, path=path + "/r0")
+        return apply_commands(spark, t, cmds, authorize, legacy_fallback, path=path + "/r0",
+                              strict=strict)
     cuts = cmds.approxQuantile("seq", [i / ranges for i in range(1, ranges)], 0.001)
     bounds = [None] + sorted(set(cuts)) + [None]
     base_id = t.ledger.agg(F.max("id")).first()[0] or 0
@@ -685,7 +704,7 @@ def apply_in_ranges(spark: SparkSession, t: Tables, commands: DataFrame,
         if hi is not None:
             part = part.where(F.col("seq") <= hi)
         res = apply_commands(spark, current, part, authorize, legacy_fallback, base_id=base_id,
-                             path=f"{path}/r{i}")
+                             path=f"{path}/r{i}", strict=strict)
         res.changes.withColumn("version", F.lit(i)).write.mode("errorifexists").parquet(
             f"{path}/changes/r={i}")
         res.stock.withColumn("version", F.lit(i)).write.mode("errorifexists").parquet(

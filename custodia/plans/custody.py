@@ -81,11 +81,11 @@ def open_loan_resolution(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _run(spark: SparkSession, root: str, commands: DataFrame, authorize: bool,
-         legacy_fallback: bool = True) -> custody.CustodyResult:
+         legacy_fallback: bool = True, strict: bool = False) -> custody.CustodyResult:
     t = scan_tables(spark, root)
     # Split into consecutive seq ranges only if one item has too many commands for one task.
     result = custody.apply_in_ranges(spark, t, commands, authorize=authorize,
-                                     legacy_fallback=legacy_fallback)
+                                     legacy_fallback=legacy_fallback, strict=strict)
     custody.write_state(result, result.path + "/state")
     return result
 
@@ -172,9 +172,9 @@ def project_release_batch(spark: SparkSession, root: str) -> DataFrame:
 
 def command_batch_apply(spark: SparkSession, root: str) -> DataFrame:
     """Apply the whole mixed command log in order, with role rules, giving one outcome each."""
-    return _run(spark, root, read_table(spark, root, "commands"), True).outcomes
+    return _run(spark, root, read_table(spark, root, "commands"), True, strict=True).outcomes
 
 
 def stock_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Low-stock crossings while applying the whole command log: 'low' and 'recovered'."""
-    return _run(spark, root, read_table(spark, root, "commands"), True).alerts
+    return _run(spark, root, read_table(spark, root, "commands"), True, strict=True).alerts
