@@ -128,10 +128,18 @@ def breakdown_batch(spark: SparkSession, root: str) -> DataFrame:
     return out.select(*_STOCK_OUT, "source", "remainder")
 
 
+def _stored_stock(spark: SparkSession, root: str, out: DataFrame) -> DataFrame:
+    """Outcomes with the item's stored stock: transfers never change stock, so every
+    row, refused or not, reports it."""
+    stock = read_table(spark, root, "equipment").select(F.col("id").alias("item_id"),
+                                                        F.col("qty_available").alias("_stock"))
+    return out.join(stock, "item_id", "left").withColumn("qty_available", F.col("_stock"))
+
+
 def transfer_batch(spark: SparkSession, root: str) -> DataFrame:
     """Apply transfers of part or all of an open loan to another user."""
     out = _run(spark, root, _of_action(spark, root, "transfer"), False).outcomes
-    return out.select(*_STOCK_OUT, "remainder")
+    return _stored_stock(spark, root, out).select(*_STOCK_OUT, "remainder")
 
 
 def undo_checkout_batch(spark: SparkSession, root: str) -> DataFrame:
@@ -155,7 +163,7 @@ def undo_breakdown_batch(spark: SparkSession, root: str) -> DataFrame:
 def undo_transfer_batch(spark: SparkSession, root: str) -> DataFrame:
     """Undo stored transfers, voiding the received loan and remainder, reopening the original."""
     cmds = _undos_of(spark, root, ["transfer"])
-    return _run(spark, root, cmds, False).outcomes.select(*_UNDO_OUT)
+    return _stored_stock(spark, root, _run(spark, root, cmds, False).outcomes).select(*_UNDO_OUT)
 
 
 def project_assign_batch(spark: SparkSession, root: str) -> DataFrame:
