@@ -121,3 +121,24 @@ def project_custody(t: Tables) -> DataFrame:
     return out.select("id", "name", "status",
                       *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
                         for c in ("items", "stock", "open_loans", "open_qty")])
+
+
+def idle_items(t: Tables, as_of: dt.date | str | None = None, days: int = 180) -> DataFrame:
+    """Items with no custody activity not undone in the ``days`` before ``as_of`` (inclusive).
+
+    One row per item whose location exists: last_activity (latest such
+    ledger time ever, NULL when none) and idle_days (whole days from its date
+    to ``as_of``, NULL when none). Useful to find equipment nobody uses.
+    """
+    end = as_date(as_of)
+    last = (_uncancelled(t.ledger).where(F.to_date("created_at") <= end)
+            .groupBy("item_id").agg(F.max("created_at").alias("last_activity")))
+    loc = F.broadcast(t.locations.select(F.col("id").alias("location_id"),
+                                         F.col("name").alias("location")))
+    items = t.items.join(loc, "location_id").select(F.col("id").alias("item_id"), "description",
+                                                    "location", "qty_available")
+    idle = F.datediff(end, F.to_date("last_activity"))
+    return (items.join(last, "item_id", "left")
+            .where(F.col("last_activity").isNull() | (idle > days))
+            .select("item_id", "description", "location", "qty_available", "last_activity",
+                    idle.alias("idle_days")))

@@ -213,3 +213,21 @@ def export_rows(t: Tables, location: str | None = None, search: str | None = Non
     return (named.select(*[F.col(c).cast("string").alias(c) for c in EXPORT_COLUMNS],
                          F.col("description").alias("_d"), F.col("id").alias("_i"))
             .orderBy("_d", "_i").drop("_d", "_i"))
+
+
+def calibration_schedule(t: Tables, as_of: dt.date | str | None = None) -> DataFrame:
+    """Items with a due date and lead time: when the alert starts and how far off the due date is.
+
+    One row per item whose location exists and whose ``maintenance_next`` and
+    ``calibration_alert_value`` are set: the alert date (due date minus the
+    lead time), whether the alert is on at ``as_of``, and whole days from
+    ``as_of`` to the due date (negative when overdue).
+    """
+    from custodia.functions.alerts import alert_date, as_date
+
+    items = t.items.where(F.col("maintenance_next").isNotNull()
+                          & F.col("calibration_alert_value").isNotNull())
+    return _located(t, items).select(
+        "id", "description", "location", "maintenance_next", alert_date().alias("alert_date"),
+        calibration_due(as_of).alias("calibration_due"),
+        F.datediff("maintenance_next", as_date(as_of)).alias("days_until_due"))

@@ -128,6 +128,22 @@ OPEN_LOAN_AGING_SQL = f"""SELECT t.id, t.item_id, t.user_id, u.full_name AS hold
 FROM item_transactions t LEFT JOIN users u ON u.id = t.user_id LEFT JOIN equipment e ON e.id = t.item_id
 WHERE t.action = 'borrow' AND t.status = 'active' AND t.cancelled_at IS NULL"""
 
+CALIBRATION_SCHEDULE_SQL = f"""SELECT e.id, e.description, l.name AS location, e.maintenance_next,
+  CAST(CASE WHEN e.calibration_alert_unit = 'months'
+       THEN e.maintenance_next - to_months(e.calibration_alert_value)
+       ELSE e.maintenance_next - to_days(e.calibration_alert_value) END AS DATE) AS alert_date,
+  {_CAL_DUE_SQL} AS calibration_due,
+  CAST(e.maintenance_next - {AS_OF_SQL} AS INTEGER) AS days_until_due
+FROM equipment e JOIN locations l ON l.id = e.location_id
+WHERE e.maintenance_next IS NOT NULL AND e.calibration_alert_value IS NOT NULL"""
+
+IDLE_ITEMS_SQL = f"""WITH last AS (SELECT item_id, max(created_at) AS last_activity FROM item_transactions
+  WHERE cancelled_at IS NULL AND CAST(created_at AS DATE) <= {AS_OF_SQL} GROUP BY item_id)
+SELECT e.id AS item_id, e.description, l.name AS location, e.qty_available, last.last_activity,
+  CAST({AS_OF_SQL} - CAST(last.last_activity AS DATE) AS INTEGER) AS idle_days
+FROM equipment e JOIN locations l ON l.id = e.location_id LEFT JOIN last ON last.item_id = e.id
+WHERE last.last_activity IS NULL OR {AS_OF_SQL} - CAST(last.last_activity AS DATE) > 180"""
+
 PROJECT_CUSTODY_SQL = """WITH loans AS (
   SELECT item_id, count(*) AS n, sum(qty) AS q FROM item_transactions
   WHERE action = 'borrow' AND status = 'active' AND cancelled_at IS NULL GROUP BY item_id),
@@ -263,3 +279,14 @@ def open_loan_aging(spark: SparkSession, root: str, as_of: dt.date | str | None
 
 def project_custody(spark: SparkSession, root: str) -> DataFrame:
     return activity.project_custody(scan_tables(spark, root))
+
+
+def calibration_schedule(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """Alert dates and days until due for every item with a calibration lead time."""
+    return catalog.calibration_schedule(scan_tables(spark, root), as_of)
+
+
+def idle_items(spark: SparkSession, root: str, as_of: dt.date | str | None = None,
+               days: int = 180) -> DataFrame:
+    """Items without custody activity in the last ``days`` days before ``as_of``."""
+    return activity.idle_items(scan_tables(spark, root), as_of, days)

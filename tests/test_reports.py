@@ -26,6 +26,8 @@ CASES = [
     (reports.custody_balance, reports.CUSTODY_BALANCE_SQL),
     (reports.open_loan_aging, reports.OPEN_LOAN_AGING_SQL),
     (reports.project_custody, reports.PROJECT_CUSTODY_SQL),
+    (reports.calibration_schedule, reports.CALIBRATION_SCHEDULE_SQL),
+    (reports.idle_items, reports.IDLE_ITEMS_SQL),
 ]
 
 
