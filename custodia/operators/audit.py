@@ -1,9 +1,11 @@
 """Constraint audit: every stored row that breaks a rule of the schema.
 
-Rules are data (the tables below). Each rule becomes a filter, an anti-join
-or a counting aggregate; all violations are unioned into one DataFrame of
-(table_name, rule, column_name, row_id). Uniqueness is checked by counting
-per value first, so only repeated values are joined back to their rows.
+Rules are data (the tables below). The rules a row can break on its own are
+evaluated together in one pass per table; references to one target table are
+checked with one anti-join over the exploded referencing columns; uniqueness
+is checked by counting per value first, so only repeated values are joined
+back to their rows. All violations form one DataFrame of
+(table_name, rule, column_name, row_id).
 """
 
 from __future__ import annotations
@@ -67,28 +69,42 @@ def _repeated(df: DataFrame, column: str) -> DataFrame:
     return df.join(twice.select(column), column, "left_semi")
 
 
+def _row_rules(table: str) -> list[tuple[str, str, object]]:
+    """(rule, column, violated) for the rules a single row can break on its own."""
+    rules = [("pk", "id", F.col("id").isNull())]
+    rules += [("not_null", c, F.col(c).isNull()) for c in NOT_NULL[table]]
+    rules += [("enum", c, F.col(c).isNotNull() & ~F.col(c).isin(allowed))
+              for t, c, allowed in ENUMS if t == table]
+    rules += [("length", c, F.length(c) > n) for t, c, n in LENGTHS if t == table]
+    return rules
+
+
 def constraint_violations(t: Tables) -> DataFrame:
+    """All violations; each table is scanned once for its row rules, and references
+    to one target table are checked with a single anti-join."""
     frames = t.as_dict()
     parts: list[DataFrame] = []
     for table in TABLES:
         df = frames[table]
-        parts.append(_hits(df.where(F.col("id").isNull()), table, "pk", "id"))
+        broken = F.array_compact(F.array(*[
+            F.when(F.coalesce(bad, F.lit(False)),
+                   F.struct(F.lit(rule).alias("rule"), F.lit(col).alias("column_name")))
+            for rule, col, bad in _row_rules(table)]))
+        parts.append(df.select(F.col("id").alias("row_id"), F.explode(broken).alias("v")).select(
+            F.lit(table).alias("table_name"), "v.rule", "v.column_name", "row_id"))
         parts.append(_hits(_repeated(df, "id"), table, "pk", "id"))
-        for column in NOT_NULL[table]:
-            parts.append(_hits(df.where(F.col(column).isNull()), table, "not_null", column))
     for table, column in UNIQUE:
         parts.append(_hits(_repeated(frames[table], column), table, "unique", column))
-    for table, column, allowed in ENUMS:
-        df = frames[table]
-        parts.append(_hits(df.where(F.col(column).isNotNull() & ~F.col(column).isin(allowed)),
-                           table, "enum", column))
-    for table, column, limit in LENGTHS:
-        df = frames[table]
-        parts.append(_hits(df.where(F.length(column) > limit), table, "length", column))
-    for table, column, target in REFERENCES:
-        df = frames[table].where(F.col(column).isNotNull())
-        keys = frames[target].where(F.col("id").isNotNull()).select(F.col("id").alias(column))
-        parts.append(_hits(df.join(keys, column, "left_anti"), table, "fk", column))
+    targets = sorted({(table, target) for table, _, target in REFERENCES})
+    for table, target in targets:
+        cols = [c for tb, c, tg in REFERENCES if tb == table and tg == target]
+        refs = frames[table].select("id", F.explode(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.col(c).alias("ref")) for c in cols])).alias("r"))
+        refs = refs.select("id", "r.column_name", "r.ref").where(F.col("ref").isNotNull())
+        keys = frames[target].where(F.col("id").isNotNull()).select(F.col("id").alias("ref"))
+        parts.append(refs.join(keys, "ref", "left_anti").select(
+            F.lit(table).alias("table_name"), F.lit("fk").alias("rule"), "column_name",
+            F.col("id").alias("row_id")))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
