@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from custodia import schemas
 from custodia.functions import parsing
-from custodia.functions.text import clean_text, trim_space
+from custodia.functions.text import clean_text
 from custodia.sources.tables import Tables
 
 CORE_COUNTS = ["qty_found", "qty_needed", "qty_available", "low_stock_threshold"]
@@ -129,8 +129,8 @@ def resolve_dimensions(t: Tables, names: DataFrame, user_id: int = 1):
     """Find or create each (kind, name): stored names match exactly; a new name gets a new id.
 
     Returns (resolved, new_locations, new_categories, new_projects). New ids
-    are dense above the highest stored id of the kind, numbered by each
-    name's first position among the uploads. A project name held by several
+    lie above the highest stored id of the kind and follow each name's first
+    position among the uploads. A project name held by several
     projects resolves to the lowest id. New projects are active and record
     ``user_id`` as creator.
     """
@@ -144,10 +144,15 @@ def resolve_dimensions(t: Tables, names: DataFrame, user_id: int = 1):
             .groupBy("kind").agg(F.max("id").alias("_top")))
     joined = names.join(stored, ["kind", "name"], "left")
     new = joined.where(F.col("id").isNull()).drop("id")
-    # Numbered within each kind over the distinct new names only.
+    # A new name's id comes from the upload row that first names it: files are
+    # numbered over the distinct upload files only, and a row names at most one
+    # name of each kind, so ids are new and distinct.
+    files = (names.select(F.col("_first.file_name").alias("file_name")).distinct()
+             .withColumn("_file_no", F.row_number().over(Window.orderBy("file_name"))))
     new = (new.join(tops, "kind", "left")
-           .withColumn("id", F.coalesce(F.col("_top"), F.lit(0)) + F.row_number().over(
-               Window.partitionBy("kind").orderBy("_first", "name")))
+           .join(F.broadcast(files), F.col("_first.file_name") == files["file_name"])
+           .withColumn("id", F.coalesce(F.col("_top"), F.lit(0))
+                       + F.col("_file_no") * 10_000_000 + F.col("_first.row_no"))
            .select("kind", "name", "id", F.lit(True).alias("created")))
     found = joined.where(F.col("id").isNotNull()).select("kind", "name", "id",
                                                           F.lit(False).alias("created"))
