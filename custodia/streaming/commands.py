@@ -104,21 +104,57 @@ def current_demand(spark: SparkSession, out: str) -> DataFrame:
 
 # ---------------------------------------------------------------- apply
 
+def _compaction(spark: SparkSession, out: str):
+    """(through_batch, snapshot folder) of the latest compaction, or None."""
+    try:
+        row = spark.read.parquet(f"{out}/compacted").orderBy(F.col("through").desc()).first()
+    except AnalysisException:
+        return None
+    return None if row is None else (row.through, row.path)
+
+
 def current_tables(spark: SparkSession, base: Tables, out: str, before_batch: int | None) -> Tables:
     """The stored tables overlaid with the changes of committed batches (ids below ``before_batch``).
 
     Changed ledger rows and stock replace the stored ones by id; only the
     small change sets are aggregated, the stored tables are anti-joined.
+    After a compaction, its snapshot replaces the stored ledger and stock and
+    only later batches are overlaid.
     """
     if before_batch is None or before_batch == 0:
         return base
-    changes = (spark.read.parquet(f"{out}/changes").where(F.col("batch_id") < before_batch)
+    start = 0
+    done = _compaction(spark, out)
+    if done is not None and done[0] < before_batch:
+        start = done[0] + 1
+        base = base.replace(ledger=spark.read.parquet(done[1] + "/item_transactions.parquet"),
+                            items=spark.read.parquet(done[1] + "/equipment.parquet"))
+    if start >= before_batch:
+        return base
+    window = (F.col("batch_id") >= start) & (F.col("batch_id") < before_batch)
+    changes = (spark.read.parquet(f"{out}/changes").where(window)
                .withColumnRenamed("batch_id", "version"))
-    stock = (spark.read.parquet(f"{out}/stock").where(F.col("batch_id") < before_batch)
+    stock = (spark.read.parquet(f"{out}/stock").where(window)
              .withColumnRenamed("batch_id", "version"))
     return custody.overlay(base, changes, stock)
 
 
+def compact(spark: SparkSession, base: Tables, out: str, snapshot: str) -> int:
+    """Fold the change sets of all committed batches into a new snapshot of ledger and stock.
+
+    Run while the stream is stopped. Writes the snapshot under ``snapshot``
+    and records it, so later micro-batches overlay only the batches after
+    it. Returns the last batch id included.
+    """
+    through = spark.read.parquet(f"{out}/outcomes").agg(F.max("batch_id")).first()[0]
+    current = current_tables(spark, base, out, through + 1)
+    current.ledger.write.mode("errorifexists").parquet(snapshot + "/item_transactions.parquet")
+    current.items.write.mode("errorifexists").parquet(snapshot + "/equipment.parquet")
+    spark.createDataFrame([(int(through), snapshot)], "through long, path string") \
+        .write.mode("append").parquet(f"{out}/compacted")
+    return int(through)
+
+
 def apply_stream(spark: SparkSession, base: Tables, source: str, out: str, checkpoint: str,
                  authorize: bool = True, max_files_per_trigger: int | None = None) -> None:
     """Apply arriving commands to stock and ledger, one micro-batch at a time, in ``seq`` order

@@ -46,3 +46,21 @@ def test_stream_apply_equals_batch(spark, scratch_dir):
     assert sorted(alerts) == sorted((r.item_id, r.seq, r.alert) for r in batch.alerts.collect())
     # Stock 5 -> 2 reaches the threshold of 2; the return lifts it to 3; item 2 has no threshold (0).
     assert sorted(alerts) == [(1, 1, "low"), (1, 3, "recovered"), (2, 4, "low")]
+
+
+def test_compaction_keeps_results(spark, scratch_dir):
+    src = os.path.join(scratch_dir, "in")
+    out, chk = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "chk")
+    t = tables(spark, [item_row(1, 6)])
+    log = [command(1, 3, "borrow", 1, 2), command(2, 3, "return", 1, 1), command(3, 3, "take", 1, 1),
+           command(4, 3, "return", 1, 1), command(5, 3, "borrow", 1, 2)]
+    _land(spark, src, "a", log[:2])
+    streams.apply_stream(spark, t, src, out, chk)
+    _land(spark, src, "b", log[2:3])
+    streams.apply_stream(spark, t, src, out, chk)
+    assert streams.compact(spark, t, out, os.path.join(scratch_dir, "snap")) == 1
+    _land(spark, src, "c", log[3:])
+    streams.apply_stream(spark, t, src, out, chk)
+    got = {r.seq: (r.ok, r.error, r.qty_available) for r in streams.applied(spark, out).collect()}
+    batch = custody.apply_commands(spark, t, spark.createDataFrame(log, schemas.COMMANDS))
+    assert got == {r.seq: (r.ok, r.error, r.qty_available) for r in batch.outcomes.collect()}
