@@ -76,34 +76,39 @@ _SYNC_OUT = T.StructType([
 
 
 def _sync_fold(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Link the claims of each component in seq order (runs in the tasks)."""
+    records = pdf.astype(object).where(pdf.notna(), None).to_dict("records")
+    by_comp: dict[str, dict[str, list]] = {}
+    for r in records:
+        by_comp.setdefault(r["comp"], {"user": [], "claim": []})[r["kind"]].append(r)
     out = []
-    for _, part in pdf.groupby("comp", sort=False):
+    for part in by_comp.values():
         by_email: dict[str, dict] = {}
         by_sub: dict[str, dict] = {}
-        for r in part[part["kind"] == "user"].itertuples(index=False):
-            u = {"id": int(r.user_id), "email": r.email, "sub": None if pd.isna(r.sub) else r.sub,
-                 "name": r.name, "role": r.role, "changed": False, "new": False}
+        for r in part["user"]:
+            u = {"id": int(r["user_id"]), "email": r["email"], "sub": r["sub"], "name": r["name"],
+                 "role": r["role"], "changed": False, "new": False}
             by_email[u["email"]] = u
             if u["sub"] is not None:
                 by_sub[u["sub"]] = u
-        for r in part[part["kind"] == "claim"].sort_values("seq").itertuples(index=False):
-            if r.sub in by_sub:
-                out.append({"kind": "out", "seq": int(r.seq), "outcome": "matched",
-                            "user_id": by_sub[r.sub]["id"]})
+        for r in sorted(part["claim"], key=lambda c: int(c["seq"])):
+            seq, sub = int(r["seq"]), r["sub"]
+            if sub in by_sub:
+                out.append({"kind": "out", "seq": seq, "outcome": "matched", "user_id": by_sub[sub]["id"]})
                 continue
-            u = by_email.get(r.email)
+            u = by_email.get(r["email"])
             if u is not None:
                 if u["sub"] is not None:
                     by_sub.pop(u["sub"], None)
-                u["sub"], u["changed"] = r.sub, True
-                by_sub[r.sub] = u
-                out.append({"kind": "out", "seq": int(r.seq), "outcome": "linked", "user_id": u["id"]})
+                u["sub"], u["changed"] = sub, True
+                by_sub[sub] = u
+                out.append({"kind": "out", "seq": seq, "outcome": "linked", "user_id": u["id"]})
                 continue
-            u = {"id": int(r.new_id), "email": r.email, "sub": r.sub, "name": r.name,
-                 "role": r.role, "changed": True, "new": True}
+            u = {"id": int(r["new_id"]), "email": r["email"], "sub": sub, "name": r["name"],
+                 "role": r["role"], "changed": True, "new": True}
             by_email[u["email"]] = u
-            by_sub[r.sub] = u
-            out.append({"kind": "out", "seq": int(r.seq), "outcome": "created", "user_id": u["id"]})
+            by_sub[sub] = u
+            out.append({"kind": "out", "seq": seq, "outcome": "created", "user_id": u["id"]})
         for u in by_email.values():
             if u["changed"]:
                 out.append({"kind": "new" if u["new"] else "link", "user_id": u["id"],
