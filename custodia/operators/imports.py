@@ -255,12 +255,15 @@ def _upsert_schema():
 
 
 def _upsert_fold(pdf):
-    import pandas as pd
-
+    """Match the rows of each component in file order (runs in the tasks)."""
     from custodia.functions.frames import pandas_frame
 
+    records = pdf.astype(object).where(pdf.notna(), None).to_dict("records")
+    by_comp: dict[str, dict[str, list]] = {}
+    for r in records:
+        by_comp.setdefault(r["comp"], {"item": [], "row": []})[r["kind"]].append(r)
     out = []
-    for _, part in pdf.groupby("comp", sort=False):
+    for part in by_comp.values():
         code_ix: dict[str, set] = {}
         desc_ix: dict[str, set] = {}
         keys: dict[int, tuple] = {}
@@ -276,30 +279,28 @@ def _upsert_fold(pdf):
                 code_ix.setdefault(code, set()).add(i)
             desc_ix.setdefault(desc, set()).add(i)
 
-        for r in part[part["kind"] == "item"].itertuples(index=False):
-            put(int(r.item_id), None if pd.isna(r.code) else r.code, r.desc)
-        rows = part[part["kind"] == "row"].sort_values(["file_name", "row_no"])
-        for r in rows.itertuples(index=False):
-            code = None if pd.isna(r.code) else r.code
-            rec = {"file_name": r.file_name, "row_no": int(r.row_no)}
-            hit = None
+        for r in part["item"]:
+            put(int(r["item_id"]), r["code"], r["desc"])
+        for r in sorted(part["row"], key=lambda x: (x["file_name"], int(x["row_no"]))):
+            code = r["code"]
+            rec = {"file_name": r["file_name"], "row_no": int(r["row_no"])}
             if code is not None and code_ix.get(code):
                 hit = min(code_ix[code])
             else:
-                hits = desc_ix.get(r.desc, set())
+                hits = desc_ix.get(r["desc"], set())
                 if len(hits) > 1:
                     out.append({**rec, "outcome": "error", "error": "AMBIGUOUS"})
                     continue
                 hit = next(iter(hits)) if hits else None
-            if not pd.isna(r.write_error):
-                out.append({**rec, "outcome": "error", "error": r.write_error})
+            if r["write_error"] is not None:
+                out.append({**rec, "outcome": "error", "error": r["write_error"]})
                 continue
             if hit is None:
-                new_id = int(r.new_id)
-                put(new_id, code, r.desc)
+                new_id = int(r["new_id"])
+                put(new_id, code, r["desc"])
                 out.append({**rec, "outcome": "created", "item_id": new_id})
             else:
-                put(hit, code if code is not None else keys[hit][0], r.desc)
+                put(hit, code if code is not None else keys[hit][0], r["desc"])
                 out.append({**rec, "outcome": "updated", "item_id": hit})
     return pandas_frame(out, _upsert_schema())
 
