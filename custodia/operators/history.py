@@ -1,14 +1,15 @@
 """Custody history, holdings and loan lookups over the ledger.
 
 The ledger is the largest table. Names for sparse references (canceller,
-recipient, transfer sender) are joined only onto the rows that carry the
-reference and the rest are unioned back, so NULL keys never pile into one
-shuffle partition and the bulk of the ledger is shuffled once.
+recipient, transfer sender) are joined only onto the rows that carry some
+reference, and the rest are unioned back untouched, so the bulk of the
+ledger never enters those joins and its NULL keys never pile into one
+shuffle partition.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from custodia.functions.text import contains_ignoring_case
@@ -32,18 +33,6 @@ def _names(users: DataFrame, key: str, out: str) -> DataFrame:
     return users.select(F.col("id").alias(key), F.col("full_name").alias(out))
 
 
-def sparse_lookup(rows: DataFrame, present: Column, lookup: DataFrame, key: str,
-                  out: str) -> DataFrame:
-    """Left-join ``lookup`` on ``key`` only for rows where ``present`` holds.
-
-    Other rows get a NULL ``out``. This keeps the often-NULL key out of the
-    shuffle and shuffles only the subset that needs the lookup.
-    """
-    hit = rows.where(present).join(lookup, key, "left")
-    miss = rows.where(~present | present.isNull()).withColumn(out, F.lit(None).cast("string"))
-    return hit.unionByName(miss)
-
-
 def _base_history(t: Tables) -> DataFrame:
     """Ledger rows whose item and actor exist, with the item description and actor name."""
     items = t.items.select(F.col("id").alias("item_id"), F.col("description").alias("item"))
@@ -69,24 +58,26 @@ def _attach_names(t: Tables, rows: DataFrame, bounded: bool = False) -> DataFram
         senders = F.broadcast(ledger.select(F.col("user_id").alias("id")).distinct())
         users = F.broadcast(users.join(keys.unionByName(senders), "id", "left_semi"))
 
-    named = sparse_lookup(rows, F.col("cancelled_by").isNotNull(),
-                          _names(users, "cancelled_by", "cancelled_by_name"),
-                          "cancelled_by", "cancelled_by_name")
-    named = sparse_lookup(named, F.col("to_user_id").isNotNull(),
-                          _names(users, "to_user_id", "to_user_name"),
-                          "to_user_id", "to_user_name")
-
     transfers = (ledger.where(F.col("action") == "transfer")
                  .select(F.col("id").alias("source_tx_id"), F.col("user_id").alias("_sender"),
                          F.col("to_user_id").alias("_recipient")))
     senders = (transfers.join(_names(users, "_sender", "from_user_name"), "_sender", "inner")
                .select("source_tx_id", "_recipient", "from_user_name"))
     is_received = (F.col("action") == "borrow") & F.col("source_tx_id").isNotNull()
-    received = named.where(is_received).join(senders, "source_tx_id", "left").withColumn(
-        "from_user_name",
-        F.when(F.col("_recipient") == F.col("user_id"), F.col("from_user_name")))
-    others = named.where(~is_received).withColumn("from_user_name", F.lit(None).cast("string"))
-    return received.select(*HISTORY_COLUMNS).unionByName(others.select(*HISTORY_COLUMNS))
+    # One split: only rows with some reference take part in the lookups, the rest
+    # (most of the ledger) get NULL names without any join.
+    needs = F.col("cancelled_by").isNotNull() | F.col("to_user_id").isNotNull() | is_received
+    looked = (rows.where(needs)
+              .join(_names(users, "cancelled_by", "cancelled_by_name"), "cancelled_by", "left")
+              .join(_names(users, "to_user_id", "to_user_name"), "to_user_id", "left")
+              .join(senders, "source_tx_id", "left")
+              .withColumn("from_user_name",
+                          F.when(is_received & (F.col("_recipient") == F.col("user_id")),
+                                 F.col("from_user_name"))))
+    plain = rows.where(~needs).select(
+        "*", *[F.lit(None).cast("string").alias(c)
+               for c in ("cancelled_by_name", "to_user_name", "from_user_name")])
+    return looked.select(*HISTORY_COLUMNS).unionByName(plain.select(*HISTORY_COLUMNS))
 
 
 def ledger_history(t: Tables) -> DataFrame:
