@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from custodia.session import saved
 
 
-def connected_labels(spark: SparkSession, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_labels(spark: SparkSession, edges: DataFrame) -> DataFrame:
     """Component label (smallest node) of every node of an undirected graph.
 
-    ``edges`` has string columns ``a`` and ``b``. Each round takes the
+    ``edges`` has columns ``a`` and ``b`` of one orderable type. Each round takes the
     smallest label among a node's neighbours and then jumps each label to its
     own label (pointer jumping), so long chains settle in few rounds. Each
     round is checkpointed to cut the lineage; the loop ends when no label
@@ -23,7 +23,7 @@ def connected_labels(spark: SparkSession, edges: DataFrame, max_rounds: int = 64
     both = saved(both.where(F.col("a") != F.col("b")).distinct())
     labels = saved(both.groupBy(F.col("a").alias("node")).agg(
         F.least(F.min("b"), F.first("a")).alias("label")))
-    for _ in range(max_rounds):
+    while True:
         spread = (both.join(labels.withColumnRenamed("node", "b"), "b")
                   .groupBy(F.col("a").alias("node")).agg(F.min("label").alias("_l")))
         stepped = (labels.join(spread, "node", "left")
@@ -35,5 +35,4 @@ def connected_labels(spark: SparkSession, edges: DataFrame, max_rounds: int = 64
                     .select("node", "label", (F.col("label") < F.col("_old")).alias("_changed")))
         labels = new.select("node", "label")
         if new.where("_changed").limit(1).count() == 0:
-            break
-    return labels
+            return labels
