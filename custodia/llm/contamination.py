@@ -159,3 +159,10 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame) -> DataFrame:
     return (rows.select("row", F.col("id").alias("doc_id"), "n_words").join(covered, "row", "left").join(named, "row", "left")
             .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
                     F.coalesce("items", F.array().cast("array<string>")).alias("items"), F.col("n_hit").isNotNull().alias("contaminated")))
+
+
+def without_overlap(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """``docs`` without those that share a passage with an item."""
+    key = F.xxhash64("doc_id", "text")
+    hit = benchmark_overlap(docs.select(key.alias("doc_id"), "text"), items).where("contaminated").select(F.col("doc_id").alias("_key"))
+    return docs.join(hit.distinct(), key == F.col("_key"), "left_anti")

@@ -114,11 +114,11 @@ def _pairs_across(placed: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
-    """One row per document: doc_id, n_shingles, component_id, kept.
+    """One row per document: doc_id, n_shingles, component_id, kept, text_key, first.
 
     ``docs`` needs doc_id and text; other columns are ignored. ``component_id`` is
     the smallest doc_id that links of at least 75 percent reach, and ``kept`` tells
-    whether that is the document's own. NULL, empty and blank texts have no runs
+    whether that is the document's own; ``first`` marks a single row of each component. NULL, empty and blank texts have no runs
     and link with nothing. Rows that repeat a doc_id each give a row. A NULL doc_id
     takes part; alone, its component is NULL and it is kept.
     """
@@ -149,8 +149,18 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     labels = connected_labels(spark, first.unionByName(_links(rest, sets)))
 
     grouped = (rows.join(nodes.select("text_key", "node"), "text_key", "left").join(labels, "node", "left")
-               .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("label", "node"))
+               .select("doc_id", "n_shingles", "text_key", "row", F.when(F.col("n_shingles") > 0, F.coalesce("label", "node"))
                        .otherwise(-1 - F.col("row")).alias("component")))
-    smallest = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    smallest = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"), F.min(first)["row"].alias("first"))
     return grouped.join(smallest, "component").select(
-        "doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+        "doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"),
+        "text_key", (F.col("row") == F.col("first")).alias("first"))
+
+
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """``docs`` with one document of each group of near duplicates, the one of the smallest doc_id."""
+    first = near_duplicates(docs).where("first").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.md5("text").eqNullSafe(F.col("_key"))
+    # Rows that repeat both id and text can't be told apart before this point.
+    return docs.join(first, same, "left_semi").dropDuplicates(["doc_id", "text"])

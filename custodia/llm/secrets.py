@@ -107,3 +107,9 @@ def mask_secrets(text: Column, findings: Column, mask: str = "[secret]") -> Colu
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
     return F.when(F.size(findings) > 0, F.aggregate(findings, start, add, lambda s: F.concat(
         s["text"], F.substring(text, s["at"] + 1, F.length(text))))).otherwise(text)
+
+
+def without_secrets(docs: DataFrame) -> DataFrame:
+    """``docs`` with every secret in text replaced by a mask; other columns are kept."""
+    found, _ = scan(docs.withColumn("_whole", F.col("text")))
+    return found.withColumn("text", mask_secrets(F.col("_whole"), F.col("findings"))).select(*docs.columns)
