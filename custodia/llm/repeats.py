@@ -72,7 +72,7 @@ def _pieces(anchors, wanted=None):
     """Pieces whose anchor is in a bitmap; with ``wanted``, only those it lets through, with their bytes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            docs, texts = batch.column("doc_id"), batch.column("text_id").to_numpy()
+            docs, texts, owners = batch.column("doc_id"), batch.column("text_id").to_numpy(), batch.column("document").to_numpy()
             for row, bounds, data in text_blocks(batch.column("text")):
                 anchor, start, end = cut_pieces(data, bounds)
                 known = may_contain(anchors.value, anchor)
@@ -81,7 +81,7 @@ def _pieces(anchors, wanted=None):
                 text = np.searchsorted(bounds, start, "right") - 1
                 at = start - bounds[text]
                 if wanted is not None:
-                    known = may_contain(wanted.value, place_key(anchor, piece, texts[row + text], at))
+                    known = may_contain(wanted.value, place_key(anchor, owners[row + text], at))
                     anchor, start, end, piece, text, at = (x[known] for x in (anchor, start, end, piece, text, at))
                 columns = [pa.array(anchor), pa.array(piece), docs.take(pa.array(row + text)),
                            pa.array(texts[row + text]), pa.array(at), pa.array(at + end - start)]
@@ -91,14 +91,14 @@ def _pieces(anchors, wanted=None):
     return run
 
 
-def place_key(anchor: np.ndarray, piece: np.ndarray, text: np.ndarray, start: np.ndarray) -> np.ndarray:
+def place_key(anchor: np.ndarray, document: np.ndarray, start: np.ndarray) -> np.ndarray:
     """One key for a piece at its place."""
-    return mix(mix(anchor.view(_U) ^ piece.view(_U)) + mix(text.view(_U)) + start.astype(_U)).view(np.int64)
+    return mix(mix(anchor.view(_U)) + mix(document.view(_U)) + start.astype(_U)).view(np.int64)
 
 
 def _with_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        key = place_key(*(batch.column(c).to_numpy() for c in ("anchor", "piece", "text_id", "start")))
+        key = place_key(*(batch.column(c).to_numpy() for c in ("anchor", "document", "start")))
         yield pa.RecordBatch.from_arrays([pa.array(key)], ["key"])
 
 
@@ -225,10 +225,17 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     A shard holds all pieces of its anchors. Where an anchor has too many pieces, its
     shards follow each other and share the passages seen so far.
     """
-    held, open_anchor, known, seen = None, None, None, 0
+    held, open_anchor, known, seen, last = None, None, None, 0, None
     for batch in itertools.chain(batches, [None]):
         if batch is not None:
-            table = pa.Table.from_batches([batch])
+            places = batch.select(["anchor", "doc_id", "text_id", "start"]).to_pandas()
+            again = (places == places.shift()) | (places.isna() & places.shift().isna())
+            again = again.all(axis=1).to_numpy()
+            if len(places):
+                again[0] = last is not None and places.iloc[0].equals(last)
+                last = places.iloc[-1].rename(0)
+            # A document that is given twice is still one place.
+            table = pa.Table.from_batches([batch]).filter(pa.array(~again))
             held = table if held is None else pa.concat_tables([held, table]).combine_chunks()
         if held is None or (batch is not None and held.num_rows < SHARD_PIECES):
             continue
@@ -251,6 +258,14 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             held = held.slice(len(anchors))
 
 
+def _touched(documents, wanted: bool):
+    """Only the texts whose document is (or isn't) in a bitmap."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(may_contain(documents.value, batch.column("document").to_numpy()) == wanted))
+    return run
+
+
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes, removed, runs, kept = [], [], [], []
@@ -282,7 +297,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     given, not what is left of it. A NULL text is empty. Rows that repeat doc_id and
     text are one document and get equal results; a NULL doc_id comes before all others.
     """
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_id"), "text")
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_id"), "text").withColumn("document", F.xxhash64("doc_id", "text_id"))
     repeated = (texts.select("text").mapInArrow(_anchors, "anchor long")
                 .groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"))
     anchors = key_bitmap(repeated, F.col("anchor"))
@@ -294,13 +309,19 @@ def without_repeats(docs: DataFrame) -> DataFrame:
               .where(place > F.col("first")).select("doc_id", "text_id", "start", "end"))
 
     varied = firsts.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    varied = saved(firsts.join(varied, "anchor").select("anchor", "piece", "first.doc_id", "first.text_id", "first.start"))
+    varied = firsts.join(varied, "anchor").select("anchor", F.xxhash64("first.doc_id", "first.text_id").alias("document"), "first.start")
     wanted = key_bitmap(varied.mapInArrow(_with_key, "key long"), F.col("key"))
-    shards = (texts.mapInArrow(_pieces(anchors, wanted), columns + ", bytes binary").dropDuplicates(["anchor", "piece", "doc_id", "text_id", "start"])
+    shards = (texts.mapInArrow(_pieces(anchors, wanted), columns + ", bytes binary").drop("piece", "end")
               .repartition("anchor").sortWithinPartitions("anchor", "doc_id", "text_id", "start"))
     inner = shards.mapInArrow(_search, "doc_id long, text_id long, start long, end long")
-    spans = (copies.unionByName(inner).groupBy("doc_id", "text_id")
-             .agg(F.collect_set(F.struct("start", "end")).alias("spans")))
-    same = (texts.doc_id.eqNullSafe(spans.doc_id)) & (texts.text_id == spans.text_id)
-    return texts.join(spans, same, "left").select(texts.doc_id, "text", "spans").mapInArrow(
-        _remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    spans = saved(copies.unionByName(inner).groupBy("doc_id", "text_id")
+                  .agg(F.collect_set(F.struct("start", "end")).alias("spans")))
+
+    # Only texts that lose something have to move to their spans.
+    touched = key_bitmap(spans, F.xxhash64("doc_id", "text_id"))
+    moved = texts.mapInArrow(_touched(touched, True), texts.schema)
+    same = moved.doc_id.eqNullSafe(spans.doc_id) & (moved.text_id == spans.text_id)
+    moved = moved.join(spans, same, "left").select(moved.doc_id, "text", "spans")
+    whole = texts.mapInArrow(_touched(touched, False), texts.schema).select(
+        "doc_id", "text", F.lit(None).cast(spans.schema["spans"].dataType).alias("spans"))
+    return moved.unionByName(whole).mapInArrow(_remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
