@@ -2,7 +2,7 @@
 
 A forward Viterbi pass gives the best score up to every character. That score is an
 exact estimate for an A* search from the end backwards, which therefore meets
-segmentations in the order of their scores. No piece reaches across most pairs of
+segmentations in the order of their scores; it runs where a text is least certain. No piece reaches across most pairs of
 neighbouring characters; texts fall apart there into short units, each of which is
 segmented once. The best alternatives of a text change its least certain units.
 """
@@ -27,7 +27,7 @@ SPACE = "▁"
 _REAL_MARK = "\udc81"
 UNKNOWN_PENALTY = 10.0
 NO_RANK = -1e8
-CACHED_UNITS = 400_000
+CACHED_UNITS = 250_000
 N_BEST = 3
 _UNITS = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 
@@ -69,82 +69,121 @@ class Segmenter:
 
     def __init__(self, vocabulary: PieceVocabulary, n_best: int):
         self.vocabulary, self.n_best = vocabulary, n_best
-        self.prefixes = {p[:k] for p in vocabulary.pieces for k in range(1, len(p) + 1)}
+        # Every beginning of a piece; None where it isn't a piece itself.
+        self.table = {p[:k]: None for p in vocabulary.pieces for k in range(1, len(p))} | vocabulary.pieces
         self.joined = {p[k:k + 2] for p in vocabulary.pieces for k in range(len(p) - 1)}
         self.clear()
 
     def clear(self) -> None:
-        self.units: dict[str, int] = {}
-        self.parts: dict[str, list[tuple[float, list[int]]]] = {}
-        self.best: list[list[tuple[float, list[int]]]] = []
+        self.names: list[str] = []
+        self.parts: dict[str, tuple[float, list[int], float]] = {}
+        self.ranked: dict[str, list[tuple[float, list[int]]]] = {}
         self.ids, self.starts, self.scores, self.gaps = array("i"), array("q", [0]), array("d"), array("d")
 
-    def segment(self, text: str) -> list[tuple[float, list[int]]]:
-        """The best segmentations of ``text`` as (score, ids), best first."""
-        pieces, prefixes, unknown = self.vocabulary.pieces, self.prefixes, self.vocabulary.unknown
+    def _lattice(self, text: str) -> tuple[list[tuple[int, int, float, object]], list[float], list[int]]:
+        """Arcs (start, end, score, id or character), the best score up to each place, and the arc it came by."""
+        table, unknown = self.table, self.vocabulary.unknown
         n = len(text)
-        score = [0.0] + [-np.inf] * n
-        arcs: list[list[tuple[int, float, list[int]]]] = [[] for _ in range(n + 1)]
+        arcs, score, by = [], [0.0] + [-np.inf] * n, [-1] * (n + 1)
         for start in range(n):
-            base = score[start]
-            end = start + 1
-            if text[start] not in pieces:
-                raw = SPACE if text[start] == _REAL_MARK else text[start]
-                ids = [self.vocabulary.byte_ids[b] for b in raw.encode()]
-                arcs[end].append((start, unknown * len(ids), ids))
-                score[end] = max(score[end], base + unknown * len(ids))
-            while end <= n and (piece := text[start:end]) in prefixes:
-                if piece in pieces:
-                    i, own = pieces[piece]
-                    arcs[end].append((start, own, [i]))
-                    if base + own > score[end]:
-                        score[end] = base + own
+            base, end = score[start], start + 1
+            found = table.get(text[start:end], False)
+            if not found:
+                size = unknown * len(self._raw(text[start]))
+                arcs.append((start, end, size, text[start]))
+                if base + size > score[end]:
+                    score[end], by[end] = base + size, len(arcs) - 1
+            while found is not False:
+                if found:
+                    arcs.append((start, end, found[1], found[0]))
+                    if base + found[1] > score[end]:
+                        score[end], by[end] = base + found[1], len(arcs) - 1
                 end += 1
+                found = table.get(text[start:end], False) if end <= n else False
+        return arcs, score, by
+
+    def _raw(self, character: str) -> bytes:
+        return (SPACE if character == _REAL_MARK else character).encode()
+
+    def _ids(self, arc: tuple) -> list[int]:
+        return [arc[3]] if isinstance(arc[3], int) else [self.vocabulary.byte_ids[b] for b in self._raw(arc[3])]
+
+    def segment(self, text: str) -> list[tuple[float, list[int]]]:
+        """The best segmentations of ``text`` as (score, ids), best first."""
+        arcs, score, _ = self._lattice(text)
+        into: list[list[tuple]] = [[] for _ in range(len(text) + 1)]
+        for arc in arcs:
+            into[arc[1]].append(arc)
         found: list[tuple[float, list[int]]] = []
-        # Entries: minus the best total score through here, a tie-breaker, place, score behind it, ids behind it.
+        # Entries: minus the best total score through here, a tie-breaker, place, score behind it, arcs behind it.
         order = itertools.count()
-        queue = [(-score[n], next(order), n, 0.0, None)]
+        queue = [(-score[-1], next(order), len(text), 0.0, None)]
         while queue and len(found) < self.n_best:
             total, _, at, behind, chain = heapq.heappop(queue)
             if at == 0:
                 ids = []
                 while chain:
-                    ids += chain[0]
+                    ids += self._ids(chain[0])
                     chain = chain[1]
                 found.append((-total, ids))
                 continue
-            for start, own, ids in arcs[at]:
-                heapq.heappush(queue, (-(score[start] + own + behind), next(order), start, own + behind, (ids, chain)))
+            for arc in into[at]:
+                own = arc[2] + behind
+                heapq.heappush(queue, (-(score[arc[0]] + own), next(order), arc[0], own, (arc, chain)))
         return found
 
-    def _combined(self, unit: str) -> list[tuple[float, list[int]]]:
-        """The unit's best segmentations, from those of its parts that no piece joins."""
-        out = [(0.0, [])]
-        start = 0
-        for end in range(1, len(unit) + 1):
-            if end < len(unit) and unit[end - 1:end + 1] in self.joined:
-                continue
-            part = unit[start:end]
-            start = end
-            known = self.parts.get(part)
-            if known is None:
-                known = self.parts[part] = self.segment(part)
-            if len(out) == len(known) == 1:
-                out = [(out[0][0] + known[0][0], out[0][1] + known[0][1])]
-            else:
-                out = heapq.nsmallest(self.n_best, ((a + b, x + y) for a, x in out for b, y in known), key=lambda s: -s[0])
-        return out
+    def _best(self, text: str) -> tuple[float, list[int], float]:
+        """Score and ids of the best segmentation, and how much worse the next one is."""
+        arcs, score, by = self._lattice(text)
+        path, at = [], len(text)
+        while at:
+            path.append(by[at])
+            at = arcs[by[at]][0]
+        path.reverse()
+        ids = [i for k in path for i in self._ids(arcs[k])]
+        if self.n_best == 1 or len(arcs) == len(path):
+            return score[-1], ids, np.inf
+        behind = [-np.inf] * len(text) + [0.0]
+        next_best, path = -np.inf, set(path)
+        for k in range(len(arcs) - 1, -1, -1):
+            start, end, own, _ = arcs[k]
+            own += behind[end]
+            if own > behind[start]:
+                behind[start] = own
+            if k not in path and own + score[start] > next_best:
+                next_best = own + score[start]
+        return score[-1], ids, score[-1] - next_best
+
+    def _split(self, unit: str) -> list[str]:
+        """Parts of a unit that no piece joins."""
+        cuts = [i for i in range(1, len(unit)) if unit[i - 1:i + 1] not in self.joined]
+        return [unit[a:b] for a, b in zip([0, *cuts], [*cuts, len(unit)])] if cuts else [unit]
+
+    def alternatives(self, number: int) -> list[tuple[float, list[int]]]:
+        """All wanted segmentations of a known unit, best first."""
+        unit = self.names[number]
+        if unit not in self.ranked:
+            out = [(0.0, [])]
+            for part in self._split(unit):
+                out = heapq.nsmallest(self.n_best, ((a + b, x + y) for a, x in out for b, y in self.segment(part)), key=lambda s: -s[0])
+            self.ranked[unit] = out
+        return self.ranked[unit]
 
     def add(self, unit: str) -> int:
         """Number of a new unit."""
-        best = self._combined(unit)
-        self.ids.extend(best[0][1])
+        total, gap = 0.0, np.inf
+        for part in self._split(unit):
+            known = self.parts.get(part)
+            if known is None:
+                known = self.parts[part] = self._best(part)
+            total += known[0]
+            self.ids.extend(known[1])
+            gap = min(gap, known[2])
         self.starts.append(len(self.ids))
-        self.scores.append(best[0][0])
-        self.gaps.append(best[0][0] - best[1][0] if len(best) > 1 else np.inf)
-        self.best.append(best[1:])
-        self.units[unit] = len(self.best) - 1
-        return len(self.best) - 1
+        self.scores.append(total)
+        self.gaps.append(gap)
+        self.names.append(unit)
+        return len(self.names) - 1
 
 
 class _Known(dict):
@@ -175,7 +214,7 @@ def _alternatives(segmenter: Segmenter, units: np.ndarray, gaps: np.ndarray, siz
     choices = []
     for at in weakest.tolist():
         best = segmenter.scores[units[at]]
-        choices.append([(0.0, None)] + [(best - s, (at, ids)) for s, ids in segmenter.best[units[at]]])
+        choices.append([(0.0, None)] + [(best - s, (at, ids)) for s, ids in segmenter.alternatives(units[at])[1:]])
     ranked = heapq.nsmallest(wanted + 1, itertools.product(*choices), key=lambda c: sum(x[0] for x in c))
     out = []
     for choice in ranked[1:]:
