@@ -27,21 +27,26 @@ ALERT_UNITS = ["days", "months"]
 
 
 def _radix(cell: Column, pattern: str, base: int) -> Column:
-    return F.when(cell.rlike(pattern), F.conv(F.substring(cell, 3, 1 << 20), base, 10))
+    """Value of a prefixed integer of any length, as a double."""
+    digits = F.regexp_extract_all(F.lower(F.substring(cell, 3, 1 << 30)), F.lit("(.)"), F.lit(1))
+    value = F.aggregate(digits, F.lit(0.0), lambda sum_, d: sum_ * base + F.instr(F.lit("0123456789abcdef"), d) - 1)
+    return F.when(cell.rlike(pattern), value)
 
 
 def count_number(cell: Column) -> Column:
     """The numeric value of a count cell as a double, or NULL when it is no numeral."""
     as_double = F.when(cell.rlike(DECIMAL_NUMERAL), cell.try_cast("double"))
-    radix_text = F.coalesce(_radix(cell, HEX_NUMERAL, 16), _radix(cell, OCTAL_NUMERAL, 8),
-                            _radix(cell, BINARY_NUMERAL, 2))
-    return F.coalesce(as_double, radix_text.try_cast("double"))
+    return F.coalesce(as_double, _radix(cell, HEX_NUMERAL, 16), _radix(cell, OCTAL_NUMERAL, 8),
+                      _radix(cell, BINARY_NUMERAL, 2))
 
 
 def count_from_number(cell: Column, value: Column) -> tuple[Column, Column]:
-    """(bigint value, ok) from a cell and its ``count_number``: a whole number >= 0."""
-    whole = F.coalesce(value.isNotNull() & (value >= 0) & (value == F.floor(value))
-                       & (value != float("inf")), F.lit(False))
+    """(bigint value, ok) from a cell and its ``count_number``: a whole number >= 0.
+
+    A number that is too large to store is valid, but has no value.
+    """
+    whole = F.coalesce(value.isNotNull() & (value >= 0) & (value != float("inf"))
+                       & (value % 1 == 0), F.lit(False))
     ok = cell.isNull() | whole
     typed = F.when(cell.isNotNull() & whole, value.try_cast("bigint"))
     return typed, ok

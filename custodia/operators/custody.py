@@ -591,6 +591,16 @@ class CustodyResult:
     path: str             # work folder holding the materialised fold
 
 
+def _without_item() -> Column:
+    """Why a command without an item fails: the first of its action's checks that it can't pass."""
+    action = F.col("action")
+    return (F.when(action == "return", "NO_LOAN")
+            .when((action == "transfer") & (F.col("to_user_id") == F.col("user_id")), "SELF_TRANSFER")
+            .when((action == "transfer") & F.col("recipient_known"), "NO_LOAN")
+            .when((action == "assign_to_project") & (F.col("project_status") == "completed"), "PROJECT_COMPLETED")
+            .otherwise("NOT_FOUND"))
+
+
 def apply_commands(spark: SparkSession, t: Tables, commands: DataFrame, authorize: bool = True,
                    legacy_fallback: bool = True, base_id: int | None = None,
                    path: str | None = None, buckets: int | None = None,
@@ -621,7 +631,7 @@ def apply_commands(spark: SparkSession, t: Tables, commands: DataFrame, authoriz
     # One materialisation of the fold; every output below reads it back.
     folded.write.mode("errorifexists").parquet(path + "/fold")
     pre.select("seq", F.lit(False).alias("ok"),
-               F.coalesce(F.col("error"), F.lit("NOT_FOUND")).alias("error"),
+               F.coalesce(F.col("error"), _without_item()).alias("error"),
                "item_id", "qty", F.col("tx_id")).write.mode("errorifexists").parquet(path + "/refused")
     fold = spark.read.parquet(path + "/fold")
     refused = spark.read.parquet(path + "/refused")

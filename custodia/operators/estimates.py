@@ -70,6 +70,10 @@ def daily_outflow(ledger: DataFrame) -> DataFrame:
             .groupBy("item_id", "day").agg(F.sum("net").alias("net")))
 
 
+#: Stock that lasts longer than this many days has no date.
+LAST_DAY = 1_000_000
+
+
 def stockout_forecast(t: Tables, as_of: dt.date | str | None = None, window_days: int = 365,
                       horizon_days: int = 28) -> DataFrame:
     """Items expected to run out of stock within ``horizon_days`` after ``as_of``.
@@ -77,7 +81,8 @@ def stockout_forecast(t: Tables, as_of: dt.date | str | None = None, window_days
     The daily consumption rate is learnt per item as the mean net outflow
     over the ``window_days`` before ``as_of``; stock divided by the rate
     gives the days left. Items without positive consumption are never at
-    risk. One row per item with stock.
+    risk. A date more than ``LAST_DAY`` days away is left out. One row per item
+    with stock.
     """
     end = as_date(as_of)
     start = F.date_sub(end, window_days)
@@ -90,6 +95,6 @@ def stockout_forecast(t: Tables, as_of: dt.date | str | None = None, window_days
     days_left = F.when(F.col("daily_rate") > 0, F.col("qty_available") / F.col("daily_rate"))
     return out.select(
         "item_id", "description", "qty_available", "daily_rate", days_left.alias("days_left"),
-        F.when(days_left.isNotNull(), F.date_add(end, F.floor(days_left).cast("int")))
+        F.when(days_left < LAST_DAY, F.date_add(end, F.floor(days_left).cast("int")))
         .alias("stockout_date"),
         F.coalesce(days_left <= horizon_days, F.lit(False)).alias("at_risk"))

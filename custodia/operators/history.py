@@ -66,11 +66,16 @@ def _attach_names(t: Tables, rows: DataFrame, bounded: bool = False) -> DataFram
     is_received = (F.col("action") == "borrow") & F.col("source_tx_id").isNotNull()
     # One split: only rows with some reference take part in the lookups, the rest
     # (most of the ledger) get NULL names without any join.
+    # A missing reference gets a filler of its own that matches nothing, so NULLs spread
+    # over all partitions.
+    def named(df: DataFrame, names: DataFrame, key: str) -> DataFrame:
+        filled = df.withColumn("_key", F.coalesce(F.col(key), -1 - F.col("id")))
+        return filled.join(names.withColumnRenamed(key, "_key"), "_key", "left").drop("_key")
+
     needs = F.col("cancelled_by").isNotNull() | F.col("to_user_id").isNotNull() | is_received
-    looked = (rows.where(needs)
-              .join(_names(users, "cancelled_by", "cancelled_by_name"), "cancelled_by", "left")
-              .join(_names(users, "to_user_id", "to_user_name"), "to_user_id", "left")
-              .join(senders, "source_tx_id", "left")
+    looked = named(rows.where(needs), _names(users, "cancelled_by", "cancelled_by_name"), "cancelled_by")
+    looked = named(looked, _names(users, "to_user_id", "to_user_name"), "to_user_id")
+    looked = (named(looked, senders, "source_tx_id")
               .withColumn("from_user_name",
                           F.when(is_received & (F.col("_recipient") == F.col("user_id")),
                                  F.col("from_user_name"))))

@@ -173,14 +173,14 @@ def _sheet_text(col: str) -> Column:
 
 def _sheet_qty(col: str) -> Column:
     c = F.col(col)
-    return F.when(c.isNotNull() & ~F.isnan(c) & (c != 0), c.cast("int"))
+    return F.when(c.isNotNull() & ~F.isnan(c) & (c != 0), c.try_cast("int"))
 
 
 def load_legacy_sheet(t: Tables, sheet: DataFrame):
     """Clean legacy spreadsheet rows and split them into loaded and skipped ones.
 
     Text cells that are NULL, blank or 'nan' become NULL; quantities that are
-    NULL, NaN or 0 become NULL. A row is skipped for its location when the
+    NULL, NaN, 0 or too large to store become NULL. A row is skipped for its location when the
     cleaned location is not a stored name, else for a missing description.
     Returns (report, new_categories, new_items): the report has one row per
     sheet row; new categories are the sorted distinct cleaned categories of

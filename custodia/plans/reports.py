@@ -70,22 +70,6 @@ FROM equipment WHERE part_id IS NOT NULL GROUP BY part_id HAVING count(*) >= 2""
 
 USER_LIST_SQL = """SELECT id, email, full_name, user_role FROM users ORDER BY full_name, id"""
 
-_HISTORY_CTE = """history AS (
-  SELECT t.id, t.user_id, t.item_id, e.description AS item, u.full_name AS "user", t.action, t.qty,
-         t.status, t.created_at, t.cancelled_at, cu.full_name AS cancelled_by_name, t.to_user_id,
-         tu.full_name AS to_user_name, t.source_tx_id,
-         CASE WHEN t.action = 'borrow' AND src.action = 'transfer' AND src.to_user_id = t.user_id
-              THEN su.full_name END AS from_user_name
-  FROM item_transactions t
-  JOIN equipment e ON e.id = t.item_id
-  JOIN users u ON u.id = t.user_id
-  LEFT JOIN users cu ON cu.id = t.cancelled_by
-  LEFT JOIN users tu ON tu.id = t.to_user_id
-  LEFT JOIN item_transactions src ON src.id = t.source_tx_id
-  LEFT JOIN users su ON su.id = src.user_id)"""
-
-LEDGER_HISTORY_SQL = f"WITH {_HISTORY_CTE} SELECT * FROM history"
-
 LOAN_HOLDINGS_SQL = """SELECT t.id, t.user_id, t.item_id, e.description AS item, l.name AS location,
   t.qty, t.created_at AS since
 FROM item_transactions t JOIN equipment e ON e.id = t.item_id JOIN locations l ON l.id = e.location_id

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -48,14 +49,16 @@ def _split_uploads(fields: list[str]):
     """Split whole upload files into cells bound by each file's header (runs in the tasks)."""
     import csv
     import io
+    import sys
 
     import pandas as pd
 
     pattern = re.compile(f"^{_HEADER_SPACE}+|{_HEADER_SPACE}+$")
 
     def split(batches):
+        csv.field_size_limit(sys.maxsize)
         for pdf in batches:
-            out = {"file_name": [], "line_no": [], "n_lines": []}
+            out = {"file_name": [], "line_no": [], "blank": []}
             for f in fields:
                 out[f] = []
             for name, text in zip(pdf["file_name"], pdf["value"]):
@@ -68,14 +71,14 @@ def _split_uploads(fields: list[str]):
                 for k, cells in enumerate(data):
                     out["file_name"].append(name)
                     out["line_no"].append(k)
-                    out["n_lines"].append(len(data))
+                    out["blank"].append(not any(pattern.sub("", c) for c in cells))
                     for f in fields:
                         i = at.get(f)
                         out[f].append(cells[i] if i is not None and i < len(cells) else None)
                 if not data:
                     out["file_name"].append(name)
                     out["line_no"].append(-1)
-                    out["n_lines"].append(0)
+                    out["blank"].append(True)
                     for f in fields:
                         out[f].append(None)
             yield pd.DataFrame(out)
@@ -101,22 +104,22 @@ def read_item_csv(spark: SparkSession, folder: str, fields: list[str] | None = N
     Trimming, blank-line removal and numbering run as Spark expressions.
     """
     fields = fields or schemas.IMPORT_FIELDS
-    root = os.path.abspath(folder).rstrip("/")
+    # Spark gives each file's path as an encoded URI; names are relative to the folder.
+    root = (unquote(urlparse(folder).path) if re.match("[a-z0-9]+:", folder) else os.path.abspath(folder)).rstrip("/")
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     files = (spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-             .select(F.regexp_extract(F.col("_metadata.file_path"), re.escape(root) + r"/(.*)$", 1)
-                     .alias("file_name"), "value"))
+             .select(F.regexp_extract(path, re.escape(root) + r"/(.*)$", 1).alias("file_name"), "value"))
     schema = T.StructType([T.StructField("file_name", T.StringType()),
                            T.StructField("line_no", T.LongType()),
-                           T.StructField("n_lines", T.LongType())]
+                           T.StructField("blank", T.BooleanType())]
                           + [T.StructField(f, T.StringType()) for f in fields])
     work = work or work_path(spark, "csv_read")
     # Landed once so the rows and the report read the split files a single time.
     files.mapInPandas(_split_uploads(fields), schema).write.mode("errorifexists").parquet(
         work + "/lines")
     lines = spark.read.parquet(work + "/lines")
-    trimmed = lines.where(F.col("line_no") >= 0).select(
+    kept = lines.where(~F.col("blank")).select(
         "file_name", "line_no", *[trim_space(F.col(f)).alias(f) for f in fields])
-    kept = trimmed.where(F.concat_ws("", *[F.col(f) for f in fields]) != "")
     rows = kept.select(
         "file_name",
         (F.row_number().over(Window.partitionBy("file_name").orderBy("line_no")) + 1)

@@ -127,3 +127,25 @@ def test_shelf_breakdown_and_its_undo(spark):
     assert out[1].ok and out[1].source == "stock" and out[1].qty_available == 2
     assert out[2].ok and out[2].qty_available == 4
     assert out[3].error == "INSUFFICIENT_STOCK"
+
+
+def test_requests_without_an_item_fail_by_their_own_checks(spark, odd):
+    from custodia.plans import custody as jobs
+
+    commands = {r.seq: r for r in spark.read.parquet(f"{odd}/commands.parquet").where("item_id is null").collect()}
+    users = {r.id for r in spark.read.parquet(f"{odd}/users.parquet").collect()}
+    status = {r.id: r.status for r in spark.read.parquet(f"{odd}/projects.parquet").collect()}
+
+    def expected(r):
+        if r.qty is not None and r.qty < 1 and r.action != "assign_to_project":
+            return "INVALID"
+        if r.action == "return":
+            return "NO_LOAN"
+        if r.action == "transfer":
+            return ("INVALID" if r.to_user_id is None else "SELF_TRANSFER" if r.to_user_id == r.user_id
+                    else "NO_LOAN" if r.to_user_id in users else "NOT_FOUND")
+        return "PROJECT_COMPLETED" if status.get(r.project_id) == "completed" else "NOT_FOUND"
+
+    for job in (jobs.return_batch, jobs.transfer_batch, jobs.project_assign_batch):
+        found = [r for r in job(spark, odd).collect() if r.item_id is None]
+        assert found and all(r.error == expected(commands[r.seq]) for r in found), job.__name__

@@ -100,3 +100,15 @@ def test_low_stock_flag(spark):
                                "qty_available int, low_stock_threshold int")
     assert [r.f for r in df.select(alerts.low_stock().alias("f")).collect()] == [
         True, True, False, True, False, None]
+
+
+def test_large_and_prefixed_counts(spark):
+    from pyspark.sql import functions as F
+
+    from custodia.functions.parsing import parse_count
+
+    cells = ["1e19", "1e30", "0x" + "f" * 20, "0x10", "0o17", "0b101", "7.5", "1e400", "5.0"]
+    df = spark.createDataFrame([(c,) for c in cells], "cell string")
+    value, ok = parse_count(F.col("cell"))
+    got = [(r.v, r.ok) for r in df.select(value.alias("v"), ok.alias("ok")).collect()]
+    assert got == [(None, True), (None, True), (None, True), (16, True), (15, True), (5, True), (None, False), (None, False), (5, True)]

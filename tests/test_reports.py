@@ -16,7 +16,6 @@ CASES = [
     (reports.shared_descriptions, reports.SHARED_DESCRIPTIONS_SQL),
     (reports.shared_part_codes, reports.SHARED_PART_CODES_SQL),
     (reports.user_list, reports.USER_LIST_SQL),
-    (reports.ledger_history, reports.LEDGER_HISTORY_SQL),
     (reports.loan_holdings, reports.LOAN_HOLDINGS_SQL),
     (reports.item_action_summary, reports.ITEM_ACTION_SUMMARY_SQL),
     (reports.user_action_summary, reports.USER_ACTION_SUMMARY_SQL),
@@ -47,3 +46,20 @@ def test_low_stock_page_has_expected_size(spark, sf001):
 
 def test_page_past_the_end_is_empty(spark, sf001):
     assert reports.catalog_page(spark, sf001, page=10_000).count() == 0
+
+
+def test_history_names_follow_the_references(spark, odd):
+    rows = [r.asDict() for r in spark.read.parquet(f"{odd}/item_transactions.parquet").collect()]
+    names = {r.id: r.full_name for r in spark.read.parquet(f"{odd}/users.parquet").collect()}
+    items = {r.id for r in spark.read.parquet(f"{odd}/equipment.parquet").collect()}
+    by_id = {r["id"]: r for r in rows}
+    if len(by_id) < len(rows):
+        rows = list(by_id.values())
+    want = {}
+    for r in rows:
+        source = by_id.get(r["source_tx_id"]) or {}
+        received = r["action"] == "borrow" and source.get("action") == "transfer" and source.get("to_user_id") == r["user_id"]
+        if r["item_id"] in items and r["user_id"] in names:
+            want[r["id"]] = (names.get(r["cancelled_by"]), names.get(r["to_user_id"]), names.get(source["user_id"]) if received else None)
+    got = {r.id: (r.cancelled_by_name, r.to_user_name, r.from_user_name) for r in reports.ledger_history(spark, odd).collect()}
+    assert got == want
