@@ -29,6 +29,7 @@ SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 BANDS = 32
 PERMUTATIONS = 64
+LEADER_ORDERS = 4
 _STEP = 4096
 
 _U = np.uint64
@@ -109,6 +110,7 @@ def _pairs_across(placed: DataFrame) -> DataFrame:
     x, y = early.where("label != usual").alias("x"), early.alias("y")
     needed = SIMILARITY_PERCENT * (F.col("x.size") + F.col("y.size"))
     return (x.join(y, (F.col("x.run") == F.col("y.run")) & (F.col("x.label") != F.col("y.label"))
+                   & ((F.col("y.label") == F.col("y.usual")) | (F.col("x.node") < F.col("y.node")))
                    & ((100 + SIMILARITY_PERCENT) * F.least("x.left", "y.left") >= needed))
             .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct())
 
@@ -129,9 +131,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     nodes = saved(rows.where("n_shingles > 0").groupBy("text_key").agg(
         F.min("row").alias("node"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands")))
     buckets = nodes.select("node", F.explode("bands").alias("bucket"))
-    # Each bucket has a leader of its own, so that a member of a large group meets many others.
+    # Buckets choose their leaders by several orders, so that a member of a large group meets several others.
     leaders = buckets.groupBy("bucket").agg(
-        F.min_by("node", F.xxhash64("node", "bucket")).alias("leader"), F.min("node").alias("_low"), F.max("node").alias("_high")
+        F.min_by("node", F.xxhash64("node", F.pmod("bucket", F.lit(LEADER_ORDERS)))).alias("leader"), F.min("node").alias("_low"), F.max("node").alias("_high")
     ).where("_low < _high")
     shared = saved(buckets.join(leaders.select("bucket", "leader"), "bucket"))
 
@@ -146,10 +148,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     mixed = placed.groupBy("bucket").agg(F.min("label").alias("_low"), F.max("label").alias("_high")).where("_low < _high")
     apart = placed.join(mixed.select("bucket"), "bucket").select("node", "label").distinct()
     rest = _pairs_across(saved(apart.join(sets, "node"))).join(first, ["a", "b"], "left_anti")
-    labels = connected_labels(spark, first.unionByName(_links(rest, sets)))
+    # Components that these links join are merged as wholes.
+    of = lambda end: labels.select(F.col("node").alias(end), F.col("label").alias(f"_{end}"))
+    bridges = _links(rest, sets).join(of("a"), "a", "left").join(of("b"), "b", "left").select(
+        F.coalesce("_a", "a").alias("a"), F.coalesce("_b", "b").alias("b"))
+    merged = connected_labels(spark, bridges).select(F.col("node").alias("label"), F.col("label").alias("merged"))
 
     grouped = (rows.join(nodes.select("text_key", "node"), "text_key", "left").join(labels, "node", "left")
-               .select("doc_id", "n_shingles", "text_key", "row", F.when(F.col("n_shingles") > 0, F.coalesce("label", "node"))
+               .withColumn("label", F.coalesce("label", "node")).join(merged, "label", "left")
+               .select("doc_id", "n_shingles", "text_key", "row", F.when(F.col("n_shingles") > 0, F.coalesce("merged", "label"))
                        .otherwise(-1 - F.col("row")).alias("component")))
     first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
     smallest = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"), F.min(first)["row"].alias("first"))

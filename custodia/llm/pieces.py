@@ -115,11 +115,16 @@ class Segmenter:
         for arc in arcs:
             into[arc[1]].append(arc)
         found: list[tuple[float, list[int]]] = []
-        # Entries: minus the best total score through here, a tie-breaker, place, score behind it, arcs behind it.
+        # Entries: minus the best total score through here, place, a tie-breaker, score behind it, arcs behind it.
+        # Among equal scores the one nearest to the start comes first.
         order = itertools.count()
-        queue = [(-score[-1], next(order), len(text), 0.0, None)]
+        queue = [(-score[-1], len(text), next(order), 0.0, None)]
+        visits = [0] * (len(text) + 1)
         while queue and len(found) < self.n_best:
-            total, _, at, behind, chain = heapq.heappop(queue)
+            total, at, _, behind, chain = heapq.heappop(queue)
+            visits[at] += 1
+            if visits[at] > self.n_best:
+                continue
             if at == 0:
                 ids = []
                 while chain:
@@ -129,7 +134,7 @@ class Segmenter:
                 continue
             for arc in into[at]:
                 own = arc[2] + behind
-                heapq.heappush(queue, (-(score[arc[0]] + own), next(order), arc[0], own, (arc, chain)))
+                heapq.heappush(queue, (-(score[arc[0]] + own), arc[0], next(order), own, (arc, chain)))
         return found
 
     def _best(self, text: str) -> tuple[float, list[int], float]:

@@ -74,7 +74,7 @@ def communication_matrix(partitions: DataFrame, cells: Column, seed: int = 0) ->
         width, level = -(-width // 2), level + 1
         if level % 4 == 0:
             nodes = nodes.repartition(F.col("parts")[0]["part"])
-    return nodes.select(F.col("parts")[0]["part"].alias("part"), "counts")
+    return nodes.where(F.size("parts") > 0).select(F.get("parts", F.lit(0))["part"].alias("part"), "counts")
 
 
 def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:
