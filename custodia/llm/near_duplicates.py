@@ -30,6 +30,8 @@ SIMILARITY_PERCENT = 75
 BANDS = 32
 PERMUTATIONS = 64
 LEADER_ORDERS = 4
+#: Each run of a document carries this many of the next rarer ones, to tell whether a pair has met before.
+RUNS_LOOKED_BACK = 8
 _STEP = 4096
 
 _U = np.uint64
@@ -96,12 +98,14 @@ def _pairs_across(placed: DataFrame) -> DataFrame:
     run to its commonest, the first run that two similar sets share stands early in
     both: what follows it must suffice for the overlap they need. Edited copies of
     one text differ in runs that nobody else has, so most of them meet no partner.
+    Where a pair also shares a slightly rarer run, it has met there already.
     """
     runs = placed.select("node", "label", F.size("members").alias("size"), F.explode("members").alias("run"))
     known = runs.groupBy("run").agg(F.count("*").alias("documents")).where("documents > 1")
     by_rarity = Window.partitionBy("node").orderBy(F.desc("documents"), "run")
     # ``left`` counts the run itself and all commoner ones of its document.
     early = saved(runs.join(known, "run").withColumn("left", F.row_number().over(by_rarity))
+                  .withColumn("rarer", F.collect_list("run").over(by_rarity.rowsBetween(1, RUNS_LOOKED_BACK)))
                   .where(100 * F.col("left") >= SIMILARITY_PERCENT * F.col("size")))
     # Of two labels at least one isn't the run's most frequent, so only the others look for partners.
     usual = (early.groupBy("run", "label").agg(F.count("*").alias("n"))
@@ -111,7 +115,8 @@ def _pairs_across(placed: DataFrame) -> DataFrame:
     needed = SIMILARITY_PERCENT * (F.col("x.size") + F.col("y.size"))
     return (x.join(y, (F.col("x.run") == F.col("y.run")) & (F.col("x.label") != F.col("y.label"))
                    & ((F.col("y.label") == F.col("y.usual")) | (F.col("x.node") < F.col("y.node")))
-                   & ((100 + SIMILARITY_PERCENT) * F.least("x.left", "y.left") >= needed))
+                   & ((100 + SIMILARITY_PERCENT) * F.least("x.left", "y.left") >= needed)
+                   & ~F.arrays_overlap("x.rarer", "y.rarer"))
             .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct())
 
 
