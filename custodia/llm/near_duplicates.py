@@ -81,14 +81,35 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             at[at == len(y)] = 0
             shared = int(np.count_nonzero(y[at] == x))
             keep.append(100 * shared >= SIMILARITY_PERCENT * (len(x) + len(y) - shared))
-        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+        yield batch.drop_columns(["left_set", "right_set"]).filter(pa.array(keep, pa.bool_()))
 
 
 def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose full sets are similar enough."""
+    """Those of ``pairs`` (a, b and other node columns) whose full sets are similar enough."""
     return (pairs.join(sets.select(F.col("node").alias("a"), F.col("members").alias("left_set")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("members").alias("right_set")), "b")
-            .select("a", "b", "left_set", "right_set").mapInArrow(_confirm, "a long, b long"))
+            .select(*pairs.columns, "left_set", "right_set")
+            .mapInArrow(_confirm, ", ".join(f"{c} long" for c in pairs.columns)))
+
+
+def _leader_labels(links: DataFrame) -> DataFrame:
+    """Component label of each node of ``links`` (a, b, leader), where ``leader`` is one of the two ends.
+
+    A node that leads nobody only ties its leaders together, so components are
+    sought among leaders alone, and every other node takes the label of one of its
+    leaders. A node has at most as many leaders as there are bands. A leader that
+    no other one is tied to may be missing; it is its own label.
+    """
+    near = links.groupBy(F.when(F.col("leader") == F.col("a"), F.col("b")).otherwise(F.col("a")).alias("node")).agg(
+        F.min("leader").alias("hub"), F.collect_set("leader").alias("leaders"))
+    leading = links.select(F.col("leader").alias("node")).distinct().withColumn("leads", F.lit(True))
+    near = saved(near.join(leading, "node", "left"))
+    ties = near.select(F.col("hub").alias("a"), F.explode("leaders").alias("b")).unionByName(
+        near.where("leads").select(F.col("hub").alias("a"), F.col("node").alias("b")))
+    among = connected_labels(links.sparkSession, ties.where("a != b").distinct())
+    others = near.where("leads IS NULL").select("node", "hub").join(
+        among.select(F.col("node").alias("hub"), "label"), "hub", "left").select("node", F.coalesce("label", "hub").alias("label"))
+    return saved(among.unionByName(others))
 
 
 def _pairs_across(placed: DataFrame) -> DataFrame:
@@ -145,14 +166,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     members = shared.select("node").distinct()
     sets = saved(texts.join(nodes.join(members, "node").select("text_key", "node"), "text_key")
                  .groupBy("node").agg(F.first("text").alias("text")).mapInArrow(_full_sets, "node long, members array<long>"))
-    first = saved(_links(shared.where("node != leader").select(
-        F.least("leader", "node").alias("a"), F.greatest("leader", "node").alias("b")).distinct(), sets))
-    labels = connected_labels(spark, first)
+    labels = _leader_labels(saved(_links(shared.where("node != leader").groupBy(
+        F.least("leader", "node").alias("a"), F.greatest("leader", "node").alias("b")).agg(F.min("leader").alias("leader")), sets)))
 
     placed = shared.join(labels, "node", "left").select("bucket", "node", F.coalesce("label", "node").alias("label"))
     mixed = placed.groupBy("bucket").agg(F.min("label").alias("_low"), F.max("label").alias("_high")).where("_low < _high")
     apart = placed.join(mixed.select("bucket"), "bucket").select("node", "label").distinct()
-    rest = _pairs_across(saved(apart.join(sets, "node"))).join(first, ["a", "b"], "left_anti")
+    rest = _pairs_across(saved(apart.join(sets, "node")))
     # Components that these links join are merged as wholes.
     of = lambda end: labels.select(F.col("node").alias(end), F.col("label").alias(f"_{end}"))
     bridges = _links(rest, sets).join(of("a"), "a", "left").join(of("b"), "b", "left").select(
