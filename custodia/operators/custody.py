@@ -46,7 +46,7 @@ ROLE_RULES = {"assign_to_project": ["admin", "manager"], "release_from_project":
 _L = [("l_" + f.name, f.dataType) for f in schemas.LEDGER.fields]
 
 FOLD_INPUT = T.StructType([T.StructField(n, t, True) for n, t in [
-    ("kind", schemas.STR), ("item_key", schemas.LONG),
+    ("kind", schemas.STR), ("item_key", schemas.LONG), ("item_id", schemas.LONG),
     ("seq", schemas.LONG), ("ts", schemas.TS), ("user_id", schemas.LONG),
     ("action", schemas.STR), ("qty", schemas.INT), ("notes", schemas.STR),
     ("borrow_id", schemas.LONG), ("to_user_id", schemas.LONG), ("project_id", schemas.LONG),
@@ -116,7 +116,7 @@ def role_allowed(action: Column, role: Column) -> Column:
 
 # ---------------------------------------------------------------- preparation
 
-def _prepared(t: Tables, commands: DataFrame, authorize: bool, strict: bool = True) -> DataFrame:
+def _prepared(t: Tables, commands: DataFrame, authorize: bool, base_id: int, strict: bool = True) -> DataFrame:
     """Distinct commands with checks, facts and the item each one is routed to."""
     checks = command_checks if strict else action_checks
     cmds = checks(commands.dropDuplicates(["seq"]))
@@ -147,8 +147,17 @@ def _prepared(t: Tables, commands: DataFrame, authorize: bool, strict: bool = Tr
     targets = t.ledger.select(F.col("id").alias("tx_id"), F.col("item_id").alias("_target_item"),
                               F.col("user_id").alias("_target_user"))
     undos = cmds.where(is_undo & F.col("tx_id").isNotNull()).join(targets, "tx_id", "left")
-    # A row written earlier in the same log is not stored yet; such an undo
-    # must carry its item_id and is routed by it.
+    # A row written earlier in the same log is not stored yet, but its id tells the
+    # ``seq`` of the command that writes it. Ids of stored rows get a filler that no
+    # ``seq`` equals.
+    writers = cmds.where(~is_undo).select(F.col("seq").alias("_writer"), F.col("item_id").alias("_new_item"),
+                                          F.col("user_id").alias("_new_user"))
+    undos = (undos.withColumn("_writer", F.when(F.col("tx_id") > base_id, F.expr(f"(tx_id - {base_id} - 1) div 3 + 1"))
+                              .otherwise(-1 - F.abs("tx_id")))
+             .join(writers, "_writer", "left")
+             .withColumn("_target_item", F.coalesce("_target_item", "_new_item"))
+             .withColumn("_target_user", F.coalesce("_target_user", "_new_user"))
+             .drop("_writer", "_new_item", "_new_user"))
     undos = undos.withColumn("error", F.coalesce(
         F.col("error"), F.when(F.col("_target_item").isNull() & F.col("item_id").isNull(),
                                F.lit("NOT_FOUND"))))
@@ -489,7 +498,9 @@ def make_fold(base_id: int, legacy_fallback: bool = True):
                                 "qty_available": stock, "i_threshold": threshold,
                                 "alert": "low" if now_low else "recovered"})
                 last_low = now_low if now_low is not None else last_low
-            res.update(kind="o", item_key=item_key)
+            # An undo of an unknown row has no item but the one it was sent with.
+            unknown = action == "undo" and res["error"] == "NOT_FOUND"
+            res.update(kind="o", item_key=_int(c["item_id"]) if unknown else item_key)
             out.append(res)
 
         for rid in changed:
@@ -615,7 +626,7 @@ def apply_commands(spark: SparkSession, t: Tables, commands: DataFrame, authoriz
         base_id = t.ledger.agg(F.max("id")).first()[0] or 0
     # The checked, routed commands are read by several branches below; write
     # them once so the log is deduplicated and joined a single time.
-    _prepared(t, commands, authorize, strict).write.mode("errorifexists").parquet(path + "/commands")
+    _prepared(t, commands, authorize, int(base_id), strict).write.mode("errorifexists").parquet(path + "/commands")
     cmds = spark.read.parquet(path + "/commands")
 
     pre = cmds.where(F.col("error").isNotNull() | F.col("item_key").isNull())
@@ -632,7 +643,10 @@ def apply_commands(spark: SparkSession, t: Tables, commands: DataFrame, authoriz
     folded.write.mode("errorifexists").parquet(path + "/fold")
     pre.select("seq", F.lit(False).alias("ok"),
                F.coalesce(F.col("error"), _without_item()).alias("error"),
-               "item_id", "qty", F.col("tx_id")).write.mode("errorifexists").parquet(path + "/refused")
+               "item_id",
+               # An undo has no quantity of its own, here as in the fold.
+               F.when((F.col("action") == "undo") & (F.col("error") == "NOT_FOUND"), F.lit(None)).otherwise(F.col("qty")).alias("qty"),
+               F.col("tx_id")).write.mode("errorifexists").parquet(path + "/refused")
     fold = spark.read.parquet(path + "/fold")
     refused = spark.read.parquet(path + "/refused")
     changes, stock = _changes(fold)

@@ -72,10 +72,13 @@ def test_results_do_not_depend_on_bucketing(spark):
 def test_seq_ranges_give_the_same_result(spark):
     rng = random.Random(19)
     items = [1, 2, 3]
-    t = tables(spark, [item_row(i, 15, threshold=4) for i in items])
-    log = commands(spark, random_log(rng, items, 25))
+    t = tables(spark, [item_row(i, 60, threshold=50) for i in items])
+    # Undos name a row by its id only; their own item is missing, wrong or right.
+    log = commands(spark, [c[:5] + (rng.choice([None, 1, 2, 9]),) + c[6:] if c[4] == "undo" else c
+                           for c in random_log(rng, items, 60)])
     one = custody.apply_commands(spark, t, log, base_id=0)
-    ranged = custody.apply_in_ranges(spark, t, log, max_per_item=10)
+    assert one.outcomes.where("tx_id IS NOT NULL AND ok").count() > 3
+    ranged = custody.apply_in_ranges(spark, t, log, max_per_item=24)
     assert sorted(map(tuple, one.outcomes.collect())) == sorted(map(tuple, ranged.outcomes.collect()))
     assert sorted(map(tuple, one.ledger.collect())) == sorted(map(tuple, ranged.ledger.collect()))
     assert sorted(map(tuple, one.items.collect())) == sorted(map(tuple, ranged.items.collect()))
