@@ -19,8 +19,10 @@ def connected_labels(spark: SparkSession, edges: DataFrame) -> DataFrame:
     round is checkpointed to cut the lineage; the loop ends when no label
     changes.
     """
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    both = saved(both.where(F.col("a") != F.col("b")).distinct())
+    # Both directions in one pass, so that the edges are computed only once.
+    both = edges.where(F.col("a") != F.col("b")).select(F.inline(F.array(
+        F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
+    both = saved(both.distinct())
     labels = saved(both.groupBy(F.col("a").alias("node")).agg(
         F.least(F.min("b"), F.first("a")).alias("label")))
     while True:
