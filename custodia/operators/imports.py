@@ -125,6 +125,17 @@ def dimension_names(raw: DataFrame) -> DataFrame:
             .agg(F.min("_first").alias("_first")))
 
 
+def _rows_before(rows: DataFrame) -> DataFrame:
+    """Per upload file, how many row numbers the files before it take up (``_before``).
+
+    Added to a row's own number, this numbers the rows of all files without
+    collisions. Only one row per file enters the window.
+    """
+    earlier = Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
+    return rows.groupBy("file_name").agg(F.max("row_no").cast("bigint").alias("_rows")).select(
+        "file_name", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+
+
 def resolve_dimensions(t: Tables, names: DataFrame, user_id: int = 1):
     """Find or create each (kind, name): stored names match exactly; a new name gets a new id.
 
@@ -144,15 +155,13 @@ def resolve_dimensions(t: Tables, names: DataFrame, user_id: int = 1):
             .groupBy("kind").agg(F.max("id").alias("_top")))
     joined = names.join(stored, ["kind", "name"], "left")
     new = joined.where(F.col("id").isNull()).drop("id")
-    # A new name's id comes from the upload row that first names it: files are
-    # numbered over the distinct upload files only, and a row names at most one
-    # name of each kind, so ids are new and distinct.
-    files = (names.select(F.col("_first.file_name").alias("file_name")).distinct()
-             .withColumn("_file_no", F.row_number().over(Window.orderBy("file_name"))))
+    # A new name's id comes from the upload row that first names it; a row names at
+    # most one name of each kind, so ids are new and distinct.
+    files = _rows_before(names.select("_first.file_name", "_first.row_no"))
     new = (new.join(tops, "kind", "left")
-           .join(F.broadcast(files), F.col("_first.file_name") == files["file_name"])
+           .join(files, F.col("_first.file_name") == files["file_name"])
            .withColumn("id", F.coalesce(F.col("_top"), F.lit(0))
-                       + F.col("_file_no") * 10_000_000 + F.col("_first.row_no"))
+                       + F.col("_before") + F.col("_first.row_no"))
            .select("kind", "name", "id", F.lit(True).alias("created")))
     found = joined.where(F.col("id").isNotNull()).select("kind", "name", "id",
                                                           F.lit(False).alias("created"))
@@ -344,14 +353,12 @@ def import_items(spark, t: Tables, raw: DataFrame, user_id: int = 1, path: str |
     resolved = spark.read.parquet(path + "/resolved")
 
     good = typed.where(F.col("error_field").isNull())
-    files = good.select("file_name").distinct().withColumn(
-        # Numbered over distinct upload files only.
-        "_file_no", F.row_number().over(Window.orderBy("file_name")))
+    files = _rows_before(good)
     top = t.items.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_top"))
     rows = (good.join(files, "file_name").crossJoin(F.broadcast(top))
             .select("file_name", "row_no", F.col("c_part_id").alias("code"),
                     F.col("c_description").alias("desc"), "write_error",
-                    (F.col("_top") + F.col("_file_no") * 10_000_000 + F.col("row_no")).alias("new_id")))
+                    (F.col("_top") + F.col("_before") + F.col("row_no")).alias("new_id")))
     codes = rows.where(F.col("code").isNotNull()).select(F.col("code").alias("part_id")).distinct()
     descs = rows.select(F.col("desc").alias("description")).distinct()
     reach = (t.items.join(codes, "part_id", "left_semi")

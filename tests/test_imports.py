@@ -95,3 +95,13 @@ def test_upsert_sees_earlier_rows(spark):
     assert "Annex" in {r.name for r in new.locations.collect()}
     rep = report.first()
     assert (rep.created, rep.updated, rep.total) == (2, 2, 6)
+
+
+def test_new_names_get_distinct_ids_after_a_very_long_file(spark):
+    # Made-up uploads: the first file's row number is as high as in a file of ten million rows.
+    names = spark.createDataFrame(
+        [("location", "Attic", ("a.csv", 10_000_002)), ("location", "Cellar", ("b.csv", 2)), ("location", "Lab 01", ("b.csv", 3))],
+        "kind string, name string, _first struct<file_name:string, row_no:int>")
+    resolved = imports.resolve_dimensions(tables(spark, [item_row(1, 5)]), names)[0]
+    ids = {r.name: r.id for r in resolved.collect()}
+    assert ids["Lab 01"] == 1 and 2 < ids["Attic"] < ids["Cellar"]

@@ -77,6 +77,6 @@ def test_upsert_matches_sequential_model(spark):
     got = {r.row_no: (r.outcome, r.item_id) for r in outcomes.collect()}
     top = 4
     for r in model_rows:
-        r["new_id"] = top + 10_000_000 + r["row_no"]
+        r["new_id"] = top + r["row_no"]
     want = python_upsert(stored, model_rows)
     assert got == want
