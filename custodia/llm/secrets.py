@@ -28,13 +28,23 @@ class SecretRule:
     at_least: int = 0
 
 
+#: What may stand between two lines of a key: white space, quoting, and line breaks written as escapes.
+_BREAK = r"""(?:[\s"'>#]|\\+[nrt])"""
+#: A private key from its first through its last line. Without a last line it goes as far as lines of base64
+#: follow; a short one counts only where nothing else stands on its line.
+_PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"
+    r"(?:[^-]*+(?:-(?!----(?:BEGIN|END) )[^-]*+)*+-----END [A-Z ]{0,40}PRIVATE KEY-----"
+    rf"|(?:{_BREAK}++(?:Proc-Type|DEK-Info):\x20?[A-Za-z0-9,-]++)*+(?:{_BREAK}*+[A-Za-z0-9+/]{{20,}}+={{0,2}}+)*+"
+    rf"(?:{_BREAK}++[A-Za-z0-9+/]++={{0,2}}+(?=\x20*+(?:[\r\n\\\"']|\z)))?+)")
+
 #: In the order in which spans that start together are listed.
 RULES = (
     SecretRule("assign", r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
                value=2, at_least=8),
     SecretRule("access", r"AKIA[A-Z0-9]{12,}"),
     SecretRule("hex", r"[0-9a-f]{32,}"),
-    SecretRule("private_key", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"),
+    SecretRule("private_key", _PRIVATE_KEY, version=2),
     SecretRule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
 )
 BASE_KINDS = ("assign", "access", "hex")

@@ -75,6 +75,23 @@ def test_secrets_are_scanned_once(spark):
     assert masked[1] == 'é [secret]" rest' and masked[5] == "[secret] [secret]" and masked[3] == texts[2][1]
 
 
+def test_private_keys_are_masked_whole(spark):
+    # Made-up keys: random letters in the shape of base64.
+    rng = random.Random(3)
+    lines = ["".join(rng.choices("ABCDwxyz0189+/", k=64)) for _ in range(400)] + ["Qx7/+w=="]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    body, sealed = "\n".join(lines), "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0A1B\n\n"
+    texts = [
+        (1, f"a - b {begin}\n{body}\n{end} c"), (2, f"a {begin}\n{sealed}{body}\n{end}\nb\n{begin}\n{body}\n{end}"),
+        (3, f"a {begin}\n{body}\nThe text goes on."), (4, f"a {begin}\n{sealed}{body}"), (5, f"a {begin}\n{lines[0][:11]}"),
+        (6, f"a {begin}\n{body}\n\nSome words, then {begin}\n{body}\n{end}"), (7, 'k = "' + "\\n".join([begin, *lines, end]) + '\\n"'),
+        (8, 'k = "' + "\\n".join([begin, *lines]) + '"'), (9, f"A line {begin} starts a key."), (10, f"secret={begin}\n{body}\n{end} c")]
+    assert {r.doc_id: r.text for r in secrets.without_secrets(docs_of(spark, texts)).collect()} == {
+        1: "a - b [secret] c", 2: "a [secret]\nb\n[secret]", 3: "a [secret]\nThe text goes on.", 4: "a [secret]", 5: "a [secret]",
+        6: "a [secret]\n\nSome words, then [secret]", 7: 'k = "[secret]\\n"', 8: 'k = "[secret]"', 9: "A line [secret] starts a key.",
+        10: "[secret] c"}
+
+
 def test_quality_tells_held_out_documents_apart(spark):
     rng = random.Random(4)
     word = lambda: "".join(rng.choice("abcdefgh") for _ in range(4))
