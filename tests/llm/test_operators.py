@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from custodia.llm import chat, contamination, embeddings, licenses, pieces, quality, secrets, sharding
 
 DOCS = "doc_id long, text string, start long, kept string"
@@ -136,6 +137,13 @@ def test_texts_round_trip_through_pieces(spark, vocabulary):
     assert all(list(r.scores) == sorted(r.scores, reverse=True) for r in encoded.collect()) and "start" in encoded.columns
 
 
+def test_pipeline_keeps_alternatives_and_checks_its_pieces(spark, vocabulary):
+    texts = [(1, "plain words, twice twice"), (2, None), (3, " a  b▁c\n\n 漢𝔸 ")]
+    got = {r.doc_id: r for r in corpus_pipeline.encode(spark, docs_of(spark, texts), "").collect()}
+    assert len(got) == 3 and all(r.round_trip for r in got.values()) and "text" not in got[1]
+    assert len(got[1].scores) == pieces.N_BEST and len(got[1].alternatives) == pieces.N_BEST - 1 and got[2].scores == [0.0]
+
+
 def test_licences(spark):
     notice = " ".join(licenses.TEMPLATES["mit"].split()[:70])
     texts = [(1, f"foo {notice} bar"), (2, "the MIT license, MIT-License"), (3, "license mit"), (4, None)]
