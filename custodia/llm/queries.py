@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custodia.llm import (contamination, embeddings, licenses, near_duplicates, pieces, quality, repeats, secrets,
-                          sharding)
+from custodia.llm import (contamination, embeddings, licenses, near_duplicates, personal_data, pieces, quality,
+                          repeats, secrets, sharding)
 
 SHARDS = 16
 
@@ -78,3 +78,8 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 def near_vector_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of vectors with a cosine of at least 0.9."""
     return embeddings.near_vectors(_table(spark, folder, "embeddings"))
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Addresses, card and phone numbers in each document."""
+    return personal_data.personal_data_digest(_table(spark, folder, "documents"))
