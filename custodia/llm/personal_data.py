@@ -73,7 +73,8 @@ def match_patterns(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[in
         judge(1, match, all(len(part) <= 3 and int(part) <= 255 for part in (p.lstrip("0") or "0" for p in match[0].split("."))))
     for match in _CARD.finditer(text):
         digits = re.sub("[ -]", "", match[0])
-        judge(2, match, 14 <= len(digits) <= 19 and passes_luhn(digits))
+        if 14 <= len(digits) <= 19:
+            judge(2, match, passes_luhn(digits))
     for match in _PHONE.finditer(text):
         judge(3, match, 10 <= len(re.sub("[^0-9]", "", match[0])) <= 15)
     return sorted(found), sorted(refuted)
@@ -227,8 +228,8 @@ def personal_data(docs: DataFrame, model: Tagger | None = None) -> DataFrame:
     """``docs`` with spans: an array of kind, start, end (in characters, end excluded) and by, ``pattern`` or ``tagger``.
 
     Spans are listed by start, then kind. The tagger only adds spans that touch none that a pattern found,
-    nor one that a pattern found and a check refuted, such as a number of the wrong
-    length. Without ``model`` one is fitted to ``docs``. A NULL text is empty; a column named spans is replaced.
+    nor one that a pattern found and a check refuted, such as a card number with a wrong
+    check digit. Without ``model`` one is fitted to ``docs``. A NULL text is empty; a column named spans is replaced.
     """
     model = model or fit_tagger(docs)
 
