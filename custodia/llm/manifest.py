@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from custodia.session import saved
 
 RUN = 8
+SENT_TREES = 10_000
+SENT_BYTES = 8 << 20
 COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
 PATH = "array<struct<left:string,right:string>>"
 
@@ -88,14 +90,17 @@ def dataset_manifest(docs: DataFrame) -> DataFrame:
     rows = _ranked(docs.select("lang", "doc_id", row_digest(*map(F.col, COLUMNS)).alias("digest"), F.struct(*others).alias("row")),
                    F.col("lang").asc_nulls_first(), F.col("doc_id").asc_nulls_first(), F.col("digest"))
     trees = saved(rows.groupBy(F.col("lang").alias("of")).agg(F.min("rank").alias("tree"), F.count("*").alias("nodes")))
-    levels = _levels(rows.join(trees, F.col("lang").eqNullSafe(F.col("of"))).select(
+    count, length = trees.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("of")), F.lit(0))).first()
+    # Few languages go to every task, so that documents needn't be moved by language; many are joined as any table.
+    sent = F.broadcast if count <= SENT_TREES and length <= SENT_BYTES else lambda table: table
+    levels = _levels(rows.join(sent(trees), F.col("lang").eqNullSafe(F.col("of"))).select(
         "row", "digest", "tree", (F.col("rank") - F.col("tree")).alias("place"), "nodes", F.col("rank").alias("lo"), (F.col("rank") + 1).alias("hi")))
 
     tops = reduce(DataFrame.unionByName, (nodes.where("nodes = 1").select("tree", "lo", "hi", "digest") for nodes in levels))
     upper = _with_paths(_levels(_ranked(tops, F.col("tree")).select(
-        F.lit(0).alias("tree"), F.col("rank").alias("place"), F.lit(trees.count()).alias("nodes"), "lo", "hi", "digest")))
+        F.lit(0).alias("tree"), F.col("rank").alias("place"), F.lit(count).alias("nodes"), "lo", "hi", "digest")))
     upper = upper.select(F.col("lo").alias("from"), F.col("top").alias("root"), F.col("path").alias("upper"))
-    return _with_paths(levels).join(upper, F.col("tree") == F.col("from")).select(
+    return _with_paths(levels).join(sent(upper), F.col("tree") == F.col("from")).select(
         "row.*", F.col("digest").alias("leaf"), F.col("top").alias("subroot"), "root", F.concat("path", "upper").alias("path"))
 
 

@@ -34,7 +34,9 @@ def tree(leaves: list[str]) -> tuple[str, list[list[tuple[str, str]]]]:
     return leaves[0], paths
 
 
-def test_manifest_equals_trees_built_by_hand(spark):
+@pytest.mark.parametrize("sent_trees", [0, 10_000])
+def test_manifest_equals_trees_built_by_hand(spark, monkeypatch, sent_trees):
+    monkeypatch.setattr(manifest, "SENT_TREES", sent_trees)
     sizes = {None: 1, "": 8, "de": 9, "en": 150, "fr": 65, "z": 2, "Ü": 3, "é": 1, "x1": 1, "x2": 1}
     rows, number = [], 0
     for lang, n in sizes.items():
