@@ -140,3 +140,39 @@ def _sql() -> str:
 
 
 CONSTRAINT_AUDIT_SQL = _sql()
+
+#: The status that a return, breakdown or transfer leaves its loan with.
+CLOSED_AS = {"return": "returned", "breakdown": "broken", "transfer": "transferred"}
+
+
+def contradictions(ledger: DataFrame) -> DataFrame:
+    """Ledger rows that contradict each other, one row for each broken rule; undone rows don't count.
+
+    A closing row is a return, breakdown or transfer that names a loan. Rules: ``link``, it names no loan of
+    the same item and person, or a borrow row names no closing event of its item; ``status``, the
+    loan isn't marked as closed that way; ``twice``, other rows close the loan too; ``quantity``, its units
+    aren't all accounted for; ``unclosed``, a loan is over but no row closes it; ``time``, a row is
+    older than the one it names.
+    """
+    live = ledger.where(F.col("cancelled_at").isNull()).select("id", "item_id", "user_id", "action", "status", "qty", "created_at", "source_tx_id")
+    closing = F.col("action").isin(*CLOSED_AS)
+    linked = live.where(F.col("source_tx_id").isNotNull())
+    named = live.select(*(F.col(c).alias(f"s_{c}") for c in ("id", "item_id", "user_id", "action", "status", "qty", "created_at")))
+    # What names each row: how many rows close it, and how many units go on as loans.
+    after = linked.groupBy(F.col("source_tx_id").alias("of")).agg(
+        F.count_if(closing).alias("closings"), F.sum(F.when(F.col("action") == "borrow", F.col("qty").cast("bigint"))).alias("lent_on"))
+    closed = after.select(F.col("of").alias("s_of"), F.col("closings").alias("s_closings")).where("s_closings > 0")
+
+    rows = (linked.join(named, F.col("source_tx_id") == F.col("s_id"), "left")
+            .join(closed, F.col("source_tx_id") == F.col("s_of"), "left").join(after, F.col("id") == F.col("of"), "left"))
+    fits = F.coalesce(F.when(closing, (F.col("s_action") == "borrow") & (F.col("s_item_id") == F.col("item_id")) & (F.col("s_user_id") == F.col("user_id")))
+                      .otherwise(F.col("s_action").isin(*CLOSED_AS) & (F.col("s_item_id") == F.col("item_id"))), F.lit(False))
+    closes = closing & fits
+    due_status = F.coalesce(*(F.when(F.col("action") == action, status) for action, status in CLOSED_AS.items()))
+    units = F.coalesce("lent_on", F.lit(0)) + F.when(F.col("action") == "transfer", 0).otherwise(F.col("qty"))
+    broken = {
+        "link": (closing | (F.col("action") == "borrow")) & ~fits, "status": closes & (F.col("s_status") != due_status),
+        "twice": closes & (F.col("s_closings") > 1), "quantity": closes & (F.col("s_qty") != units), "time": F.col("created_at") < F.col("s_created_at")}
+    found = rows.select("id", "item_id", F.explode(F.array_compact(F.array(*(F.when(bad, rule) for rule, bad in broken.items())))).alias("rule"))
+    over = live.where((F.col("action") == "borrow") & (F.col("status") != "active"))
+    return found.unionByName(over.join(closed, F.col("id") == F.col("s_of"), "left_anti").select("id", "item_id", F.lit("unclosed").alias("rule")))

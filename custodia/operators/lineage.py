@@ -31,18 +31,18 @@ def lineage_roots(spark: SparkSession, ledger: DataFrame) -> DataFrame:
                      F.when(F.col("parent").isNull(), 0).otherwise(1).cast("long").alias("depth"),
                      (F.col("parent").isNull() | F.col("_root").isNotNull()).alias("fin")))
     state = saved(state)
+    # Finished rows are saved once; later rounds only write what they have moved on.
+    done, open_rows = state.where("fin"), state.where("not fin")
     reach = 1
-    while reach <= total:
-        open_rows = state.where(~F.col("fin"))
-        if open_rows.limit(1).count() == 0:
-            break
-        step = state.select(F.col("id").alias("anc"), F.col("anc").alias("_anc"),
-                            F.col("depth").alias("_d"), F.col("fin").alias("_fin"))
-        advanced = open_rows.join(step, "anc").select(
+    while reach <= total and open_rows.limit(1).count():
+        step = done.unionByName(open_rows).select(F.col("id").alias("anc"), F.col("anc").alias("_anc"),
+                                                  F.col("depth").alias("_d"), F.col("fin").alias("_fin"))
+        moved = saved(open_rows.join(step, "anc").select(
             "id", F.col("_anc").alias("anc"), (F.col("depth") + F.col("_d")).alias("depth"),
-            F.col("_fin").alias("fin"))
-        state = saved(state.where(F.col("fin")).unionByName(advanced))
+            F.col("_fin").alias("fin")))
+        done, open_rows = done.unionByName(moved.where("fin")), moved.where("not fin")
         reach *= 2
+    state = done.unionByName(open_rows)
     return state.select("id", F.when(F.col("fin"), F.col("anc")).alias("root_id"),
                         F.when(F.col("fin"), F.col("depth")).cast("int").alias("depth"))
 
