@@ -116,6 +116,16 @@ def role_allowed(action: Column, role: Column) -> Column:
 
 # ---------------------------------------------------------------- preparation
 
+def resolve_undone_commands(commands: DataFrame, base_id: int) -> DataFrame:
+    """Commands with ``tx_id`` set for undos that name an earlier command by ``undo_seq``.
+
+    A command's first ledger row has an id of its own, whether the command was carried out
+    or not; where it wasn't, or wrote nothing, as an undo does, no row has that id. An explicit ``tx_id`` wins.
+    """
+    named = F.when(F.col("action") == "undo", base_id + 3 * (F.col("undo_seq") - 1) + 1)
+    return commands.withColumn("tx_id", F.coalesce("tx_id", named)).drop("undo_seq")
+
+
 def _prepared(t: Tables, commands: DataFrame, authorize: bool, base_id: int, strict: bool = True) -> DataFrame:
     """Distinct commands with checks, facts and the item each one is routed to."""
     checks = command_checks if strict else action_checks
@@ -700,7 +710,7 @@ def overlay(base: Tables, changes: DataFrame, stock: DataFrame) -> Tables:
 def apply_in_ranges(spark: SparkSession, t: Tables, commands: DataFrame,
                     max_per_item: int = 1_000_000, authorize: bool = True,
                     legacy_fallback: bool = True, path: str | None = None,
-                    strict: bool = True) -> CustodyResult:
+                    strict: bool = True, base_id: int | None = None) -> CustodyResult:
     """Apply a command log in consecutive ``seq`` ranges when one item is too busy for one task.
 
     The busiest item's command count decides the number of ranges, so no
@@ -714,11 +724,12 @@ def apply_in_ranges(spark: SparkSession, t: Tables, commands: DataFrame,
     busiest = (cmds.groupBy("item_id").count().agg(F.max("count")).first()[0]) or 0
     ranges = max(1, -(-busiest // max_per_item))
     if ranges == 1:
-        return apply_commands(spark, t, cmds, authorize, legacy_fallback, path=path + "/r0",
-                              strict=strict)
+        return apply_commands(spark, t, cmds, authorize, legacy_fallback, base_id=base_id,
+                              path=path + "/r0", strict=strict)
     cuts = cmds.approxQuantile("seq", [i / ranges for i in range(1, ranges)], 0.001)
     bounds = [None] + sorted(set(cuts)) + [None]
-    base_id = t.ledger.agg(F.max("id")).first()[0] or 0
+    if base_id is None:
+        base_id = t.ledger.agg(F.max("id")).first()[0] or 0
     current = t
     for i in range(len(bounds) - 1):
         lo, hi = bounds[i], bounds[i + 1]

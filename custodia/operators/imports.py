@@ -246,7 +246,8 @@ def _write_error(typed: DataFrame) -> Column:
     err = F.lit(None).cast("string")
     checks = []
     for f in CORE_COUNTS + EXTRA_COUNTS:
-        checks.append((f, F.col("t_" + f) > INT_MAX))
+        # A number beyond 64 bits is valid too, but has no typed value at all.
+        checks.append((f, (F.col("t_" + f) > INT_MAX) | (F.col("c_" + f).isNotNull() & F.col("t_" + f).isNull())))
     for f in DATE_FIELDS:
         checks.append((f, F.col("c_" + f).isNotNull() & F.col("t_" + f).isNull()))
     for f, n in TEXT_LIMITS.items():

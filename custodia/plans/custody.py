@@ -183,6 +183,19 @@ def command_batch_apply(spark: SparkSession, root: str) -> DataFrame:
     return _run(spark, root, read_table(spark, root, "commands"), True, strict=True).outcomes
 
 
+def followup_batch_apply(spark: SparkSession, root: str) -> DataFrame:
+    """Apply the follow-up log on top of the first one; its undos may name commands of either."""
+    t = scan_tables(spark, root)
+    base_id = t.ledger.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+    first = custody.apply_in_ranges(spark, t, read_table(spark, root, "commands"), base_id=base_id)
+    custody.write_state(first, first.path + "/state")
+    ledger, items = (read_table(spark, first.path + "/state", name) for name in ("item_transactions", "equipment"))
+    later = custody.resolve_undone_commands(read_table(spark, root, "followup_commands"), base_id)
+    second = custody.apply_in_ranges(spark, t.replace(ledger=ledger, items=items), later, base_id=base_id)
+    custody.write_state(second, second.path + "/state")
+    return second.outcomes
+
+
 def stock_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Low-stock crossings while applying the whole command log: 'low' and 'recovered'."""
     return _run(spark, root, read_table(spark, root, "commands"), True, strict=True).alerts

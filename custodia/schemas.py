@@ -66,6 +66,8 @@ COMMANDS = _struct([
     ("project_id", LONG), ("tx_id", LONG),
 ])
 COMMAND_COLUMNS = COMMANDS.fieldNames()
+# A later log, whose undos may name an earlier command instead of a ledger row.
+FOLLOWUP_COMMANDS = _struct([(f.name, f.dataType) for f in COMMANDS] + [("undo_seq", LONG)])
 
 # Import fields as they appear in an uploaded CSV, all text.
 IMPORT_FIELDS = [
@@ -99,6 +101,7 @@ STORED = {
 
 INPUTS = {
     "commands": COMMANDS,
+    "followup_commands": FOLLOWUP_COMMANDS,
     "import_rows": IMPORT_ROWS,
     "identity_claims": CLAIMS,
     "sheet_rows": SHEET_ROWS,

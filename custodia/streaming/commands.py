@@ -12,8 +12,6 @@ every ``seq`` (use the RocksDB state store provider at scale).
 
 from __future__ import annotations
 
-import os
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,14 +25,13 @@ DEMAND_ACTIONS = ["take", "borrow", "return", "breakdown", "transfer"]
 
 
 def command_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of command Parquet files: a folder of files, or one file by name."""
+    """Streaming read of command Parquet files: a folder of files, or one file, on any file system."""
     reader = spark.readStream.schema(schemas.COMMANDS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if os.path.isfile(source):
-        return (reader.option("pathGlobFilter", os.path.basename(source))
-                .parquet(os.path.dirname(source)))
-    return reader.parquet(source)
+    # As a pattern that only its own name matches, a path may be either a folder or a single file.
+    source = source.rstrip("/")
+    return reader.parquet(f"{source[:-1]}[{source[-1]}]")
 
 
 def _batch_path(out: str, name: str, batch_id: int) -> str:

@@ -81,12 +81,15 @@ def test_upsert_sees_earlier_rows(spark):
         {"description": "Scope", "location": "Lab 01"},                          # name gone: insert
         {"description": "Twin", "location": "Annex"},                             # two items
         {"description": "Dated", "location": "Lab 01", "maintenance_next": "2026-02-30"},
+        {"description": "Many", "location": "Lab 01", "qty_found": "99999999999999999999"},
+        {"description": "Some", "location": "Lab 01", "maintenance_freq_months": "2147483648"},
     ])
     outcomes, report, new = imports.import_items(spark, t, raw, user_id=1)
     got = {r.row_no: (r.outcome, r.error) for r in outcomes.collect()}
     assert got[2][0] == "created" and got[3][0] == "updated"
     assert got[4][0] == "updated" and got[5][0] == "created"
     assert got[6] == ("error", "AMBIGUOUS") and got[7] == ("error", "maintenance_next")
+    assert got[8] == ("error", "qty_found") and got[9] == ("error", "maintenance_freq_months")
     items = {r.id: r for r in new.items.collect()}
     assert items[1].description == "Renamed" and items[1].part_id == "P-1"
     created = [r for r in items.values() if r.description == "New thing"]
@@ -94,7 +97,7 @@ def test_upsert_sees_earlier_rows(spark):
     # Names are resolved before matching, so the ambiguous row still adds its location.
     assert "Annex" in {r.name for r in new.locations.collect()}
     rep = report.first()
-    assert (rep.created, rep.updated, rep.total) == (2, 2, 6)
+    assert (rep.created, rep.updated, rep.total) == (2, 2, 8)
 
 
 def test_new_names_get_distinct_ids_after_a_very_long_file(spark):

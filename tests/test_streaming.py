@@ -64,3 +64,13 @@ def test_compaction_keeps_results(spark, scratch_dir):
     got = {r.seq: (r.ok, r.error, r.qty_available) for r in streams.applied(spark, out).collect()}
     batch = custody.apply_commands(spark, t, spark.createDataFrame(log, schemas.COMMANDS))
     assert got == {r.seq: (r.ok, r.error, r.qty_available) for r in batch.outcomes.collect()}
+
+
+def test_streams_read_a_file_or_a_folder_by_uri(spark, odd, scratch_dir):
+    rows = spark.read.parquet(f"{odd}/commands.parquet").dropDuplicates(["seq"]).count()
+    folder = os.path.join(scratch_dir, "in.parquet")
+    spark.read.parquet(f"{odd}/commands.parquet").repartition(2).write.parquet(folder)
+    for k, source in enumerate((f"file://{odd}/commands.parquet", f"{odd}/commands.parquet", f"file://{folder}", folder)):
+        out = f"file://{scratch_dir}/out{k}"
+        streams.ingest_commands(spark, source, out, out + "-checkpoint")
+        assert streams.landed(spark, out).count() + streams.landed(spark, out, "quarantine").count() == rows
