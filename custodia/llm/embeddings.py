@@ -4,7 +4,8 @@ On the unit sphere a cosine of at least 0.9 is a distance of at most 0.447. Ever
 vector belongs to the cell of its nearest pivot. By the triangle inequality its
 partners in another cell lie within that distance of the border between the two, so
 it visits only those cells whose border is as near; each pair meets in the later of
-its two cells. Cells join independently, in blocks of bounded size. Vectors without
+its two cells. Cells join independently, in blocks of bounded size: their own vectors with each other
+and with visitors, but never visitors with visitors. Vectors without
 any structure lie near every border, and then all cells are visited.
 """
 
@@ -25,6 +26,7 @@ CELL_VECTORS = 8192
 MOST_PIVOTS = 1024
 BLOCK_VECTORS = 4096
 _STRIP = 512
+_PAIRS = 1 << 14
 
 
 def _unit(column: pa.Array) -> np.ndarray:
@@ -35,7 +37,7 @@ def _unit(column: pa.Array) -> np.ndarray:
 
 
 def _assign(pivots: np.ndarray):
-    """Rows of (cell, home, node, copies, embedding): the home cell and the cells to visit."""
+    """Rows of (cell, home, node, copies, embedding): a vector in its home cell and in those it visits."""
     apart = np.sqrt(np.maximum(2 - 2 * pivots @ pivots.T, 0))
     reach = np.sqrt(2 - 2 * COSINE) + 1e-9
 
@@ -59,18 +61,22 @@ def _join_blocks(table: pa.Table) -> pa.Table:
     """Links between two blocks of a cell (or inside one): per vector their number and a common label."""
     table = table.combine_chunks()
     units = _unit(table.column("embedding").combine_chunks())
-    node, copies = table.column("node").to_numpy(), table.column("copies").to_numpy()
-    home, first = table.column("home").to_numpy(), table.column("first").to_numpy()
+    node, copies, first = (table.column(c).to_numpy() for c in ("node", "copies", "first"))
+    rough = units.astype(np.float32)
     inside = table.column("low")[0] == table.column("high")[0]
     left = np.arange(len(node)) if inside else np.flatnonzero(first)
     right = left if inside else np.flatnonzero(~first)
     links, label, found = np.zeros(len(node), np.int64), node.copy(), []
     for at in range(0, len(left), _STRIP):
         x = left[at:at + _STRIP]
-        close = units[x] @ units[right].T >= COSINE
-        close &= home[x][:, None] | home[right]
+        # Single precision leaves few pairs to decide in double precision.
+        close = rough[x] @ rough[right].T >= COSINE - 1e-4
         if inside:
             close &= right > x[:, None]
+        i, j = np.nonzero(close)
+        for k in range(0, len(i), _PAIRS):
+            a, b = i[k:k + _PAIRS], j[k:k + _PAIRS]
+            close[a, b] = np.einsum("ij,ij->i", units[x[a]], units[right[b]]) >= COSINE
         if close.any():
             links[x] += close @ copies[right]
             links[right] += copies[x] @ close
@@ -109,12 +115,16 @@ def near_vectors(vectors: DataFrame) -> DataFrame:
         units = _unit(pivots.column("embedding").combine_chunks())
         placed = saved(same.select("node", "copies", "embedding").mapInArrow(
             _assign(units), f"cell int, home boolean, node long, copies long, embedding {rows.schema['embedding'].dataType.simpleString()}"))
-        blocks = placed.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_VECTORS).cast("int").alias("blocks"))
-        own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-        pairs = (placed.join(F.broadcast(blocks), "cell").withColumn("own", own)  # at most MOST_PIVOTS rows
-                 .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        blocks = placed.groupBy("cell").agg(*(F.ceil(F.count_if(which) / BLOCK_VECTORS).cast("int").alias(name)
+                                              for name, which in (("homes", F.col("home")), ("visits", ~F.col("home")))))
+        numbers = lambda n: F.filter(F.sequence(F.lit(0), n), lambda k: k < n)
+        own = F.pmod(F.xxhash64("node"), F.when(F.col("home"), F.col("homes")).otherwise(F.col("visits"))).cast("int")
+        # Visitors' blocks are numbered after those of the cell's own vectors.
+        met = F.when(F.col("home"), numbers(F.col("homes") + F.col("visits"))).otherwise(numbers(F.col("homes")))
+        pairs = (placed.join(F.broadcast(blocks), "cell")  # at most MOST_PIVOTS rows
+                 .withColumn("own", own + F.when(F.col("home"), 0).otherwise(F.col("homes"))).withColumn("other", F.explode(met))
                  .select("cell", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
-                         (F.col("own") <= F.col("other")).alias("first"), "home", "node", "copies", "embedding"))
+                         (F.col("own") <= F.col("other")).alias("first"), "node", "copies", "embedding"))
         found = pairs.groupBy("cell", "low", "high").applyInArrow(_join_blocks, "node long, links long, label long")
         linked = found if linked is None else linked.unionByName(found)
     if linked is None:

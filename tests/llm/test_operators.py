@@ -153,7 +153,11 @@ def test_licences(spark):
     assert got[3].labels == got[4].labels == "" and got[4].n_words == 0
 
 
-def test_vectors_equal_all_pairs(spark):
+@pytest.mark.parametrize("cell, block", [(8192, 4096), (7, 3)])
+def test_vectors_equal_all_pairs(spark, monkeypatch, cell, block):
+    # Small cells: many pivots, and several blocks in each cell.
+    monkeypatch.setattr(embeddings, "CELL_VECTORS", cell)
+    monkeypatch.setattr(embeddings, "BLOCK_VECTORS", block)
     rng = random.Random(6)
     centre = [[rng.gauss(0, 1) for _ in range(8)] for _ in range(3)]
     rows = [(i, [x + rng.gauss(0, 0.35) for x in centre[i % 3]]) for i in range(90)]
