@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from custodia.llm.filters import key_bitmap, may_contain
-from custodia.llm.words import LOWER, NOT_ALPHANUMERIC, hash_runs, hash_spans, mix, split_words, text_blocks
+from custodia.llm.words import LOWER, NOT_ALPHANUMERIC, hash_runs, hash_spans, in_small_batches, mix, split_words, text_blocks
 from custodia.session import saved
 
 WINDOW_WORDS = 10
@@ -145,7 +145,7 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame) -> DataFrame:
         "item_id", "n_words", F.col("s.print").alias("print"), F.col("s.around").alias("item_around")).distinct()
     short = [r.n_words for r in marked.where(f"n_words between 1 and {WINDOW_WORDS - 1}").select("n_words").distinct().collect()]
     bitmap = key_bitmap(prints, F.col("print"))
-    rows = saved(docs.select(F.col("doc_id").alias("id"), "text")
+    rows = saved(in_small_batches(docs).select(F.col("doc_id").alias("id"), "text")
                  .mapInArrow(_mark(sorted(short), bitmap), f"id long, n_words long, spots {_SPOTS}")
                  .withColumn("row", F.monotonically_increasing_id()))
     met = (rows.select("row", F.explode("spots").alias("s")).select("row", "s.at", "s.print", "s.around").join(prints, "print")

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from custodia.llm.words import mix, shingle_sets
+from custodia.llm.words import in_small_batches, mix, shingle_sets
 from custodia.operators.components import connected_labels
 from custodia.session import saved
 
@@ -151,7 +151,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     takes part; alone, its component is NULL and it is kept.
     """
     spark = docs.sparkSession
-    texts = docs.select("doc_id", "text", F.md5(F.col("text")).alias("text_key"))
+    texts = in_small_batches(docs).select("doc_id", "text", F.md5(F.col("text")).alias("text_key"))
     rows = saved(texts.mapInArrow(_sketch, "doc_id long, text_key string, n_shingles long, bands array<long>")
                  .withColumn("row", F.monotonically_increasing_id()))
     nodes = saved(rows.where("n_shingles > 0").groupBy("text_key").agg(

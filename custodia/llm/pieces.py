@@ -22,12 +22,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from custodia.llm.words import in_small_batches
+
 SPACE = "▁"
 #: Stands for a real U+2581 in a text while blanks are written as that character.
 _REAL_MARK = "\udc81"
 UNKNOWN_PENALTY = 10.0
 NO_RANK = -1e8
-CACHED_UNITS = 250_000
+CACHED_UNITS = 100_000
 N_BEST = 3
 _UNITS = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 
@@ -232,7 +234,7 @@ _CHANGE = pa.struct([("at", pa.int32()), ("size", pa.int32()), ("ids", pa.list_(
 _segmenters: dict[tuple[str, int], tuple[Segmenter, _Known]] = {}
 
 
-def _encode(vocabulary, n_best: int):
+def _encode(vocabulary, n_best: int, check: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # One segmenter per Python worker; it outlives the task.
         key = vocabulary.value.digest, n_best
@@ -246,8 +248,8 @@ def _encode(vocabulary, n_best: int):
                 if len(known) > CACHED_UNITS:
                     segmenter.clear()
                     known.clear()
-                numbers = []
-                for text in part.column("text").to_pylist():
+                numbers, texts = [], part.column("text").to_pylist()
+                for text in texts:
                     units = split_units(text or "")
                     numbers.append(np.fromiter(map(known.__getitem__, units), np.int64, len(units)))
                 ids, starts = np.array(segmenter.ids, np.int32), np.array(segmenter.starts)
@@ -266,9 +268,10 @@ def _encode(vocabulary, n_best: int):
                 encoded = pa.ListArray.from_arrays(pa.array(lengths, pa.int32()), pa.array(np.concatenate(pieces)))
                 others = [part.column(i) for i, c in enumerate(part.schema.names) if c != "text"]
                 names = [c for c in part.schema.names if c != "text"]
-                yield pa.RecordBatch.from_arrays(
-                    [*others, encoded, pa.array(totals, pa.list_(pa.float64())), pa.array(changes, pa.list_(pa.list_(_CHANGE)))],
-                    [*names, "pieces", "scores", "alternatives"])
+                columns = [*others, encoded, pa.array(totals, pa.list_(pa.float64())), pa.array(changes, pa.list_(pa.list_(_CHANGE)))]
+                if check:
+                    columns.append(pa.array([spelled(vocabulary.value.bytes_of, p) == (t or "").encode() for p, t in zip(pieces, texts)], pa.bool_()))
+                yield pa.RecordBatch.from_arrays(columns, [*names, "pieces", "scores", "alternatives", "round_trip"][:len(columns)])
     return run
 
 
@@ -277,20 +280,26 @@ def _added(docs: DataFrame, dropped: str, added: str) -> T.StructType:
     return T.StructType([f for f in docs.schema.fields if f.name != dropped and f.name not in added.names] + added.fields)
 
 
-def encode_texts(docs: DataFrame, vocabulary: PieceVocabulary, n_best: int = N_BEST) -> DataFrame:
+def spelled(bytes_of: list[bytes], pieces: np.ndarray) -> bytes:
+    """The text of some pieces, without the blank that encoding puts in front."""
+    return b"".join(map(bytes_of.__getitem__, pieces.tolist()))[1:]
+
+
+def encode_texts(docs: DataFrame, vocabulary: PieceVocabulary, n_best: int = N_BEST, check: bool = False) -> DataFrame:
     """``docs`` with text replaced by pieces, scores and alternatives.
 
     ``pieces`` are the ids of the best segmentation. ``scores`` holds the ``n_best``
     highest scores. Each of ``alternatives`` lists what the next segmentations change:
     the ``size`` pieces from ``at`` become ``ids``. A text with one segmentation has no
     alternatives; NULL and empty texts have no pieces and score 0. Characters outside
-    the vocabulary become their bytes. Other columns are kept.
+    the vocabulary become their bytes. With ``check``, the pieces are decoded again at once, and round_trip tells
+    whether they spell the text. Other columns are kept.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     schema = _added(docs, "text", "pieces array<int>, scores array<double>, "
-                                  "alternatives array<array<struct<at:int, size:int, ids:array<int>>>>")
+                                  "alternatives array<array<struct<at:int, size:int, ids:array<int>>>>" + ", round_trip boolean" * check)
     keep = [c for c in docs.columns if c == "text" or c in schema.names]
-    return docs.select(*keep).mapInArrow(_encode(shared, n_best), schema)
+    return in_small_batches(docs).select(*keep).mapInArrow(_encode(shared, n_best, check), schema)
 
 
 def decode_pieces(encoded: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
@@ -300,7 +309,7 @@ def decode_pieces(encoded: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = shared.value
         for batch in batches:
-            texts = [b"".join(map(table.__getitem__, p.values.to_numpy().tolist()))[1:] if p.is_valid else b""
+            texts = [spelled(table, p.values.to_numpy()) if p.is_valid else b""
                      for p in batch.column("pieces")]
             columns = [(c, batch.column(i)) for i, c in enumerate(batch.schema.names) if c != "text"]
             yield pa.RecordBatch.from_arrays([*(c for _, c in columns), pa.array(texts, pa.binary()).cast(pa.string())],

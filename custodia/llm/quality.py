@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from custodia.llm.words import LOWER, NOT_ALPHANUMERIC, hash_spans, split_words, text_blocks
+from custodia.llm.words import LOWER, NOT_ALPHANUMERIC, hash_spans, in_small_batches, split_words, text_blocks
 from custodia.session import saved
 
 #: The classifier is fitted on this many labelled documents at most, chosen by a hash of their id.
@@ -134,7 +134,7 @@ def rate_documents(docs: DataFrame, labels: DataFrame, site: str = "source", par
     disagree count as unfit. Without labels of both kinds nothing is told apart, and
     the overall share decides.
     """
-    docs = docs.select(*[c for c in docs.columns if c not in ("unfit_probability", "accepted")])
+    docs = in_small_batches(docs).select(*[c for c in docs.columns if c not in ("unfit_probability", "accepted")])
     judged = document_evidence(docs, labels)
     parts = saved(judged.select(site, part, (1 / (1 + F.exp(-F.col("evidence")))).alias("p"))
                   .groupBy(F.col(site).alias("_site"), F.col(part).alias("_part")).agg(F.sum("p").alias("p"), F.count("*").alias("n")))

@@ -58,10 +58,8 @@ def rated_documents(spark: SparkSession, folder: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's pieces with the scores of its best segmentations, checked by decoding them."""
     vocabulary = pieces.PieceVocabulary.from_folder()
-    docs = _table(spark, folder, "documents").select("doc_id", "text", F.crc32(F.coalesce(F.col("text").cast("binary"), F.lit(b""))).alias("text_crc32"))
-    decoded = pieces.decode_pieces(pieces.encode_texts(docs, vocabulary), vocabulary)
-    return decoded.select("doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces", "scores", "alternatives",
-                          (F.crc32(F.col("text").cast("binary")) == F.col("text_crc32")).alias("round_trip"))
+    encoded = pieces.encode_texts(_table(spark, folder, "documents").select("doc_id", "text"), vocabulary, check=True)
+    return encoded.select("doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces", "scores", "alternatives", "round_trip")
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:

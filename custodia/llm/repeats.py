@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from custodia.llm.filters import key_bitmap, may_contain
-from custodia.llm.words import hash_spans, mix, text_blocks
+from custodia.llm.words import hash_spans, in_small_batches, mix, text_blocks
 from custodia.session import saved
 
 PASSAGE_BYTES = 100
@@ -31,7 +31,7 @@ _ANCHORS = PASSAGE_BYTES - _ANCHOR_BYTES + 1
 #: Room for the widest piece, of 184 bytes, and some zeros behind it.
 _ROW = 192
 _PLACE = np.uint64(0xFFFFFFFF)
-SHARD_PIECES = 1 << 13
+SHARD_PIECES = 1 << 12
 _U = np.uint64
 
 
@@ -297,7 +297,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     given, not what is left of it. A NULL text is empty. Rows that repeat doc_id and
     text are one document and get equal results; a NULL doc_id comes before all others.
     """
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_id"), "text").withColumn("document", F.xxhash64("doc_id", "text_id"))
+    texts = in_small_batches(docs).select("doc_id", F.xxhash64("text").alias("text_id"), "text").withColumn("document", F.xxhash64("doc_id", "text_id"))
     repeated = (texts.select("text").mapInArrow(_anchors, "anchor long")
                 .groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"))
     anchors = key_bitmap(repeated, F.col("anchor"))

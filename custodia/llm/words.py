@@ -1,6 +1,6 @@
 """Vectorised word splitting and hashing over Arrow text columns.
 
-Texts are handled as UTF-8 bytes in blocks of about a megabyte, so memory in a
+Texts are handled as UTF-8 bytes in blocks of a quarter of a megabyte, so memory in a
 task is bounded by the block and by the longest single text. Every separator
 used here is an ASCII byte, so a run of other bytes is a whole word.
 """
@@ -11,8 +11,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
-BLOCK_BYTES = 1 << 20
+#: Rows travel to Python workers and back in batches of about this size, however long their texts are.
+BATCH_BYTES = "4m"
+BLOCK_BYTES = 1 << 18
 _U = np.uint64
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
@@ -36,13 +39,24 @@ _powers = [np.ones(1, _U), np.ones(1, _U)]
 
 
 def _power_tables(n: int) -> list[np.ndarray]:
-    if len(_powers[0]) < n:
-        size = max(n, BLOCK_BYTES * 2)
-        for i, base in enumerate((_BASE, _BASE_INVERSE)):
-            table = np.full(size, _U(base))
-            table[0] = 1
-            _powers[i] = np.cumprod(table, dtype=_U)
-    return _powers
+    """Powers of the base and of its inverse, at least ``n`` each; those for a very long text aren't kept."""
+    if len(_powers[0]) >= n:
+        return _powers
+    size = max(n, BLOCK_BYTES * 2)
+    tables = []
+    for base in (_BASE, _BASE_INVERSE):
+        table = np.full(size, _U(base))
+        table[0] = 1
+        tables.append(np.cumprod(table, dtype=_U))
+    if size == BLOCK_BYTES * 2:
+        _powers[:] = tables
+    return tables
+
+
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """``docs``, whose session from now on sends smaller batches to Python, so that workers stay small."""
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    return docs
 
 
 def text_blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
