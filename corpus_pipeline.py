@@ -36,9 +36,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids in place of texts, with the next best segmentations; ``round_trip`` tells whether the ids spell the text again."""
     vocabulary = pieces.PieceVocabulary.from_folder()
-    checksum = F.crc32(F.coalesce(F.col("text").cast("binary"), F.lit(b"")))
-    decoded = pieces.decode_pieces(pieces.encode_texts(docs.withColumn("text_crc32", checksum), vocabulary), vocabulary)
-    return decoded.withColumn("round_trip", checksum == F.col("text_crc32")).drop("text", "text_crc32")
+    return pieces.encode_texts(docs, vocabulary, check=True)
 
 
 STAGES = [
