@@ -8,7 +8,7 @@ only pieces whose anchor occurs again are looked at any further:
 * different pieces with one anchor go to one shard. Its suffix array, built by
   prefix doubling of the groups that are not yet in order, puts equal passages next
   to each other, and their common prefixes tell which are equal for 100 bytes.
-  Shards of one anchor are merged by binary search in their sorted passages.
+  Shards of one anchor are merged by binary search in the sorted fingerprints (128 bits) of their passages.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ _ANCHORS = PASSAGE_BYTES - _ANCHOR_BYTES + 1
 #: Room for the widest piece, of 184 bytes, and some zeros behind it.
 _ROW = 192
 _PLACE = np.uint64(0xFFFFFFFF)
-SHARD_PIECES = 1 << 12
+SHARD_PIECES = 1 << 11
 _U = np.uint64
 
 
@@ -162,13 +162,17 @@ def _common_prefixes(flat: np.ndarray, ordered: np.ndarray, n_rows: int, width:
 
 
 class _Passages:
-    """Sorted distinct passages of one anchor's shards so far, each with its first place."""
+    """Sorted fingerprints of the distinct passages of one anchor's shards so far, each with its first place."""
 
     def __init__(self):
-        self.text, self.place = np.zeros(0, f"V{PASSAGE_BYTES}").view(f"S{PASSAGE_BYTES}"), np.zeros(0, np.int64)
-
-    def first_places(self, text: np.ndarray, place: np.ndarray) -> np.ndarray:
-        """First place of each passage, here or in an earlier shard; takes the new ones in."""
+        self.text, self.place = np.zeros(0, "S16"), np.zeros(0, np.int64)
+
+    def first_places(self, data: np.ndarray, start: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """First place of each passage (from ``start`` in ``data``), here or in an earlier shard; takes the new ones in."""
+        halves = [hash_spans(d, start, start + PASSAGE_BYTES) for d in (data, 255 - data)]
+        text = np.stack(halves, axis=1).astype(">u8").view("S16").ravel()
+        order = np.argsort(text)
+        text, place = text[order], place[order]
         at = np.searchsorted(self.text, text)
         known = at < len(self.text)
         known[known] = self.text[at[known]] == text[known]
@@ -177,7 +181,7 @@ class _Passages:
         self.place[at[known]] = first[known]
         self.text = np.insert(self.text, at[~known], text[~known])
         self.place = np.insert(self.place, at[~known], place[~known])
-        return first
+        return first[np.argsort(order)]
 
 
 def _repeats_in_shard(pieces: list[bytes], first_piece: int, earlier: _Passages | None) -> tuple[np.ndarray, np.ndarray]:
@@ -202,9 +206,7 @@ def _repeats_in_shard(pieces: list[bytes], first_piece: int, earlier: _Passages
     first = np.full(len(head), np.iinfo(np.int64).max)
     np.minimum.at(first, group, place)
     if earlier is not None and len(head):
-        flat = np.lib.stride_tricks.sliding_window_view(rows.ravel(), PASSAGE_BYTES)
-        text = np.ascontiguousarray(flat[row[head] * _ROW + offset[head]]).view(f"S{PASSAGE_BYTES}").ravel()
-        first = earlier.first_places(text, first)
+        first = earlier.first_places(rows.ravel(), row[head] * _ROW + offset[head], first)
     return np.divmod(np.sort(place[place > first[group]]) - first_piece * _ROW, _ROW)
 
 
