@@ -30,6 +30,8 @@ _ANCHOR_BYTES = 16
 _ANCHORS = PASSAGE_BYTES - _ANCHOR_BYTES + 1
 #: Room for the widest piece, of 184 bytes, and some zeros behind it.
 _ROW = 192
+#: A piece's start and length in one number, in the order of starts.
+_SPAN = 256
 _PLACE = np.uint64(0xFFFFFFFF)
 SHARD_PIECES = 1 << 11
 _U = np.uint64
@@ -83,11 +85,12 @@ def _pieces(anchors, wanted=None):
                 if wanted is not None:
                     known = may_contain(wanted.value, place_key(anchor, owners[row + text], at))
                     anchor, start, end, piece, text, at = (x[known] for x in (anchor, start, end, piece, text, at))
-                columns = [pa.array(anchor), pa.array(piece), docs.take(pa.array(row + text)),
-                           pa.array(texts[row + text]), pa.array(at), pa.array(at + end - start)]
-                if wanted is not None:
-                    columns.append(pa.array([data[a:b].tobytes() for a, b in zip(start.tolist(), end.tolist())], pa.binary()))
-                yield pa.RecordBatch.from_arrays(columns, ["anchor", "piece", "doc_id", "text_id", "start", "end", "bytes"][:len(columns)])
+                columns = {"anchor": pa.array(anchor), "doc_id": docs.take(pa.array(row + text)), "text_id": pa.array(texts[row + text])}
+                if wanted is None:
+                    columns |= {"piece": pa.array(piece), "span": pa.array(at * _SPAN + end - start)}
+                else:
+                    columns |= {"start": pa.array(at), "bytes": pa.array([data[a:b].tobytes() for a, b in zip(start.tolist(), end.tolist())], pa.binary())}
+                yield pa.RecordBatch.from_pydict(columns)
     return run
 
 
@@ -303,17 +306,18 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     repeated = (texts.select("text").mapInArrow(_anchors, "anchor long")
                 .groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"))
     anchors = key_bitmap(repeated, F.col("anchor"))
-    columns = "anchor long, piece long, doc_id long, text_id long, start long, end long"
-    pieces = saved(texts.mapInArrow(_pieces(anchors), columns))
-    place = F.struct("doc_id", "text_id", "start")
+    columns = "anchor long, doc_id long, text_id long"
+    pieces = saved(texts.mapInArrow(_pieces(anchors), columns + ", piece long, span long"))
+    place = F.struct("doc_id", "text_id", "span")
+    start = lambda span: F.floor(F.col(span) / _SPAN)
     firsts = saved(pieces.groupBy("anchor", "piece").agg(F.min(place).alias("first"), F.max(place).alias("last")))
     copies = (pieces.join(firsts.where("first < last").select("anchor", "piece", "first"), ["anchor", "piece"])
-              .where(place > F.col("first")).select("doc_id", "text_id", "start", "end"))
+              .where(place > F.col("first")).select("doc_id", "text_id", start("span").alias("start"), (start("span") + F.col("span") % _SPAN).alias("end")))
 
     varied = firsts.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    varied = firsts.join(varied, "anchor").select("anchor", F.xxhash64("first.doc_id", "first.text_id").alias("document"), "first.start")
+    varied = firsts.join(varied, "anchor").select("anchor", F.xxhash64("first.doc_id", "first.text_id").alias("document"), start("first.span").alias("start"))
     wanted = key_bitmap(varied.mapInArrow(_with_key, "key long"), F.col("key"))
-    shards = (texts.mapInArrow(_pieces(anchors, wanted), columns + ", bytes binary").drop("piece", "end")
+    shards = (texts.mapInArrow(_pieces(anchors, wanted), columns + ", start long, bytes binary")
               .repartition("anchor").sortWithinPartitions("anchor", "doc_id", "text_id", "start"))
     inner = shards.mapInArrow(_search, "doc_id long, text_id long, start long, end long")
     spans = saved(copies.unionByName(inner).groupBy("doc_id", "text_id")
