@@ -768,9 +768,3 @@ def merge_items(items: DataFrame, stock: DataFrame) -> DataFrame:
         if c == "qty_available" else
         F.when(F.col("_hit"), F.col("_p")).otherwise(F.col("project_id")).alias(c)
         if c == "project_id" else F.col(c) for c in schemas.ITEM_COLUMNS])
-
-
-def write_state(result: CustodyResult, path: str) -> None:
-    """Write the new ledger and item tables as Parquet folders under ``path``."""
-    result.ledger.write.mode("errorifexists").parquet(path + "/item_transactions.parquet")
-    result.items.write.mode("errorifexists").parquet(path + "/equipment.parquet")

@@ -1,9 +1,9 @@
 """Custody ledger jobs over a folder of stored tables and the command log.
 
 Each ``*_batch`` job applies the commands of one kind from the log, in
-``seq`` order, against the stored stock and ledger, writes the new state
-(ledger and item tables) to a fresh folder under the shared work folder, and
-returns one outcome row per distinct command.
+``seq`` order, against the stored stock and ledger, writes the new state of the
+item buckets that it touches (ledger and item tables) to a fresh folder under the
+shared work folder, and returns one outcome row per distinct command.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custodia.operators import custody, history
+from custodia.operators import custody, history, ledger_store
 from custodia.sources.tables import read_table, scan_tables
 
 COMMAND_VALIDATION_SQL = """SELECT DISTINCT seq,
@@ -83,11 +83,8 @@ def open_loan_resolution(spark: SparkSession, root: str) -> DataFrame:
 def _run(spark: SparkSession, root: str, commands: DataFrame, authorize: bool,
          legacy_fallback: bool = True, strict: bool = False) -> custody.CustodyResult:
     t = scan_tables(spark, root)
-    # Split into consecutive seq ranges only if one item has too many commands for one task.
-    result = custody.apply_in_ranges(spark, t, commands, authorize=authorize,
-                                     legacy_fallback=legacy_fallback, strict=strict)
-    custody.write_state(result, result.path + "/state")
-    return result
+    return ledger_store.apply_to_touched(spark, t, commands, authorize=authorize,
+                                         legacy_fallback=legacy_fallback, strict=strict)
 
 
 def _of_action(spark: SparkSession, root: str, action: str) -> DataFrame:
@@ -187,12 +184,10 @@ def followup_batch_apply(spark: SparkSession, root: str) -> DataFrame:
     """Apply the follow-up log on top of the first one; its undos may name commands of either."""
     t = scan_tables(spark, root)
     base_id = t.ledger.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
-    first = custody.apply_in_ranges(spark, t, read_table(spark, root, "commands"), base_id=base_id)
-    custody.write_state(first, first.path + "/state")
-    ledger, items = (read_table(spark, first.path + "/state", name) for name in ("item_transactions", "equipment"))
+    store = ledger_store.create_store(spark, t)
+    ledger_store.update_store(spark, store, t, read_table(spark, root, "commands"), base_id)
     later = custody.resolve_undone_commands(read_table(spark, root, "followup_commands"), base_id)
-    second = custody.apply_in_ranges(spark, t.replace(ledger=ledger, items=items), later, base_id=base_id)
-    custody.write_state(second, second.path + "/state")
+    second = ledger_store.update_store(spark, store, t, later, base_id)
     return second.outcomes
 
 
