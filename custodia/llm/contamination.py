@@ -163,6 +163,6 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 def without_overlap(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` without those that share a passage with an item."""
-    key = F.xxhash64("doc_id", "text")
-    hit = benchmark_overlap(docs.select(key.alias("doc_id"), "text"), items).where("contaminated").select(F.col("doc_id").alias("_key"))
-    return docs.join(hit.distinct(), key == F.col("_key"), "left_anti")
+    key = F.xxhash64(docs["doc_id"], docs["text"])
+    hit = benchmark_overlap(docs.select(key.alias("doc_id"), "text"), items).where("contaminated").select(F.col("doc_id").alias("_key")).distinct()
+    return docs.join(hit, key == hit["_key"], "left_anti")

@@ -193,6 +193,6 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each group of near duplicates, the one of the smallest doc_id."""
     first = near_duplicates(docs).where("first").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.md5("text").eqNullSafe(F.col("_key"))
+    same = docs["doc_id"].eqNullSafe(first["_id"]) & F.md5(docs["text"]).eqNullSafe(first["_key"])
     # Rows that repeat both id and text can't be told apart before this point.
     return docs.join(first, same, "left_semi").dropDuplicates(["doc_id", "text"])

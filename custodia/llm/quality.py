@@ -147,7 +147,6 @@ def rate_documents(docs: DataFrame, labels: DataFrame, site: str = "source", par
                            - float(np.log(overall / (1 - overall)))).alias("_shift")))
     if shifts.count() <= SITE_TABLE_ROWS:
         shifts = F.broadcast(shifts)
-    odds = F.col("evidence") + F.col("_shift")
-    return (judged.join(shifts, F.col(site).eqNullSafe(F.col("_site")) & F.col(part).eqNullSafe(F.col("_part")))
-            .withColumn("unfit_probability", 1 / (1 + F.exp(-odds))).withColumn("accepted", odds < 0)
-            .drop("_site", "_part", "_shift"))
+    odds = judged["evidence"] + shifts["_shift"]
+    return (judged.join(shifts, judged[site].eqNullSafe(shifts["_site"]) & judged[part].eqNullSafe(shifts["_part"]))
+            .select(*(judged[c] for c in judged.columns), (1 / (1 + F.exp(-odds))).alias("unfit_probability"), (odds < 0).alias("accepted")))

@@ -121,5 +121,7 @@ def mask_secrets(text: Column, findings: Column, mask: str = "[secret]") -> Colu
 
 def without_secrets(docs: DataFrame) -> DataFrame:
     """``docs`` with every secret in text replaced by a mask; other columns are kept."""
-    found, _ = scan(docs.withColumn("_whole", F.col("text")))
-    return found.withColumn("text", mask_secrets(F.col("_whole"), F.col("findings"))).select(*docs.columns)
+    # As one column, a row's own columns can't clash with those of the scan.
+    found, _ = scan(docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), "text"))
+    return found.select(*(mask_secrets(F.col("row.text"), F.col("findings")).alias(c) if c == "text" else F.col("row")[c].alias(c)
+                          for c in docs.columns))
