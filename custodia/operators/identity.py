@@ -117,6 +117,17 @@ def _sync_fold(pdf: pd.DataFrame) -> pd.DataFrame:
     return pandas_frame(out, _SYNC_OUT)
 
 
+def reachable_users(users: DataFrame, claims: DataFrame) -> DataFrame:
+    """Users that some claim names by e-mail or subject.
+
+    No other user can change an outcome: what a linked user shares with them, no claim asks for.
+    """
+    emails = claims.select("email").distinct()
+    subjects = claims.select(F.col("sub").alias("external_sub")).distinct()
+    by_subject = users.join(subjects, "external_sub", "left_semi").join(emails, "email", "left_anti")
+    return users.join(emails, "email", "left_semi").unionByName(by_subject.select(*users.columns))
+
+
 def sync_identities(spark: SparkSession, t: Tables, claims: DataFrame, client_id: str,
                     domain: str = DEFAULT_DOMAIN, buckets: int | None = None):
     """Link each claim to a user in seq order: by subject, else by e-mail, else create one.
@@ -131,9 +142,11 @@ def sync_identities(spark: SparkSession, t: Tables, claims: DataFrame, client_id
     norm.write.mode("errorifexists").parquet(path + "/claims")
     norm = spark.read.parquet(path + "/claims")
     valid = norm.where("ok")
+    reachable_users(t.users, valid).write.mode("errorifexists").parquet(path + "/users")
+    users = spark.read.parquet(path + "/users")
     edges = (valid.select(F.concat(F.lit("s:"), "sub").alias("a"),
                           F.concat(F.lit("e:"), "email").alias("b"))
-             .unionByName(t.users.where(F.col("external_sub").isNotNull())
+             .unionByName(users.where(F.col("external_sub").isNotNull())
                           .select(F.concat(F.lit("s:"), "external_sub").alias("a"),
                                   F.concat(F.lit("e:"), "email").alias("b"))))
     labels = connected_labels(spark, edges)
@@ -143,7 +156,7 @@ def sync_identities(spark: SparkSession, t: Tables, claims: DataFrame, client_id
     claim_rows = (valid.join(by_email, "email").crossJoin(F.broadcast(top))
                   .select(F.lit("claim").alias("kind"), "comp", "seq", F.lit(None).cast("bigint").alias("user_id"),
                           "email", "sub", "name", "role", (F.col("_top") + F.col("seq")).alias("new_id")))
-    user_rows = (t.users.join(by_email, "email")
+    user_rows = (users.join(by_email, "email")
                  .select(F.lit("user").alias("kind"), "comp", F.lit(None).cast("bigint").alias("seq"),
                          F.col("id").alias("user_id"), "email", F.col("external_sub").alias("sub"),
                          F.col("full_name").alias("name"), F.col("user_role").alias("role"),

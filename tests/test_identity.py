@@ -75,3 +75,12 @@ def test_sync_follows_sign_in_order(spark):
     assert got == want
     subs = {r.email: r.external_sub for r in users.collect()}
     assert subs["admin@example.com"] == "new-5" and subs["manager@example.com"] == "new-2"
+
+
+def test_users_that_no_claim_names_are_left_out(spark):
+    # Made-up users; two share the subject "s2", which no claim has.
+    users = spark.createDataFrame([(1, "a@example.com", "A", "employee", None), (2, "b@example.com", "B", "employee", "s1"),
+                                   (3, "c@example.com", "C", "employee", "s2"), (4, "d@example.com", "D", "employee", "s2"),
+                                   (5, "e@example.com", "E", "employee", None)], schemas.USERS)
+    claims = spark.createDataFrame([("a@example.com", "s9"), ("x@example.com", "s1"), ("c@example.com", "s1"), (None, None)], "email string, sub string")
+    assert sorted(r.id for r in identity.reachable_users(users, claims).collect()) == [1, 2, 3]
