@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from custodia import schemas
 from custodia.functions import parsing
 from custodia.functions.text import clean_text
+from custodia.operators.upload_matching import match_in_order
 from custodia.sources.tables import Tables
 
 CORE_COUNTS = ["qty_found", "qty_needed", "qty_available", "low_stock_threshold"]
@@ -257,64 +258,6 @@ def _write_error(typed: DataFrame) -> Column:
     return err
 
 
-def _upsert_schema():
-    from pyspark.sql import types as T
-    return T.StructType([T.StructField(n, t, True) for n, t in [
-        ("file_name", T.StringType()), ("row_no", T.IntegerType()), ("outcome", T.StringType()),
-        ("item_id", T.LongType()), ("error", T.StringType())]])
-
-
-def _upsert_fold(pdf):
-    """Match the rows of each component in file order (runs in the tasks)."""
-    from custodia.functions.frames import pandas_frame
-
-    records = pdf.astype(object).where(pdf.notna(), None).to_dict("records")
-    by_comp: dict[str, dict[str, list]] = {}
-    for r in records:
-        by_comp.setdefault(r["comp"], {"item": [], "row": []})[r["kind"]].append(r)
-    out = []
-    for part in by_comp.values():
-        code_ix: dict[str, set] = {}
-        desc_ix: dict[str, set] = {}
-        keys: dict[int, tuple] = {}
-
-        def put(i, code, desc):
-            old = keys.get(i)
-            if old is not None:
-                if old[0] is not None:
-                    code_ix.get(old[0], set()).discard(i)
-                desc_ix.get(old[1], set()).discard(i)
-            keys[i] = (code, desc)
-            if code is not None:
-                code_ix.setdefault(code, set()).add(i)
-            desc_ix.setdefault(desc, set()).add(i)
-
-        for r in part["item"]:
-            put(int(r["item_id"]), r["code"], r["desc"])
-        for r in sorted(part["row"], key=lambda x: (x["file_name"], int(x["row_no"]))):
-            code = r["code"]
-            rec = {"file_name": r["file_name"], "row_no": int(r["row_no"])}
-            if code is not None and code_ix.get(code):
-                hit = min(code_ix[code])
-            else:
-                hits = desc_ix.get(r["desc"], set())
-                if len(hits) > 1:
-                    out.append({**rec, "outcome": "error", "error": "AMBIGUOUS"})
-                    continue
-                hit = next(iter(hits)) if hits else None
-            if r["write_error"] is not None:
-                out.append({**rec, "outcome": "error", "error": r["write_error"]})
-                continue
-            if hit is None:
-                new_id = int(r["new_id"])
-                put(new_id, code, r["desc"])
-                out.append({**rec, "outcome": "created", "item_id": new_id})
-            else:
-                put(hit, code if code is not None else keys[hit][0], r["desc"])
-                out.append({**rec, "outcome": "updated", "item_id": hit})
-    return pandas_frame(out, _upsert_schema())
-
-
 def import_items(spark, t: Tables, raw: DataFrame, user_id: int = 1, path: str | None = None):
     """Validated upsert of uploaded rows in file order (file name, then row number).
 
@@ -327,11 +270,9 @@ def import_items(spark, t: Tables, raw: DataFrame, user_id: int = 1, path: str |
     blank. Stock is qty_available, else qty_found, else 0. No ledger rows.
 
     Rows interact only through codes, descriptions and the items holding
-    them, so rows and the items they can reach are split into connected
-    components and each component is folded in file order. Returns
+    them; ``upload_matching`` follows each of these in file order. Returns
     (outcomes, report, new_tables).
     """
-    from custodia.operators.components import connected_labels
     from custodia.session import work_path
 
     path = path or work_path(spark, "import_items")
@@ -366,32 +307,7 @@ def import_items(spark, t: Tables, raw: DataFrame, user_id: int = 1, path: str |
              .unionByName(t.items.join(descs, "description", "left_semi"))
              .select(F.col("id").alias("item_id"), F.col("part_id").alias("code"),
                      F.col("description").alias("desc")).distinct())
-    edges = (rows.where(F.col("code").isNotNull())
-             .select(F.concat(F.lit("c:"), "code").alias("a"), F.concat(F.lit("d:"), "desc").alias("b"))
-             .unionByName(reach.where(F.col("code").isNotNull())
-                          .select(F.concat(F.lit("i:"), F.col("item_id").cast("string")).alias("a"),
-                                  F.concat(F.lit("c:"), "code").alias("b")))
-             .unionByName(reach.select(F.concat(F.lit("i:"), F.col("item_id").cast("string")).alias("a"),
-                                       F.concat(F.lit("d:"), "desc").alias("b"))))
-    labels = connected_labels(spark, edges)
-    by_desc = labels.where(F.col("node").startswith("d:")).select(
-        F.expr("substring(node, 3)").alias("desc"), F.col("label").alias("comp"))
-    # A description linked to nothing else is its own component.
-    single = descs.select(F.col("description").alias("desc")).join(by_desc, "desc", "left_anti") \
-        .withColumn("comp", F.concat(F.lit("d:"), "desc"))
-    by_desc = by_desc.unionByName(single)
-    row_part = rows.join(by_desc, "desc").select(
-        F.lit("row").alias("kind"), "comp", "file_name", "row_no", "code", "desc", "write_error",
-        "new_id", F.lit(None).cast("bigint").alias("item_id"))
-    item_part = reach.join(by_desc, "desc").select(
-        F.lit("item").alias("kind"), "comp", F.lit(None).cast("string").alias("file_name"),
-        F.lit(None).cast("int").alias("row_no"), "code", "desc",
-        F.lit(None).cast("string").alias("write_error"), F.lit(None).cast("bigint").alias("new_id"),
-        "item_id")
-    buckets = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    folded = (row_part.unionByName(item_part)
-              .withColumn("_b", F.pmod(F.xxhash64("comp"), F.lit(buckets)))
-              .groupBy("_b").applyInPandas(_upsert_fold, _upsert_schema()))
+    folded = match_in_order(rows, reach)
     folded.write.mode("errorifexists").parquet(path + "/fold")
     folded = spark.read.parquet(path + "/fold")
 

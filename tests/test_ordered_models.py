@@ -1,11 +1,13 @@
 """Order-dependent jobs against plain sequential Python models, on random made-up inputs."""
 
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 from custodia import schemas
 from custodia.operators import identity, imports
+from custodia.operators.upload_matching import match_in_order
 from ledger_cases import item_row, tables
 from test_identity import CLIENT, claims, python_sync
 
@@ -80,3 +82,21 @@ def test_upsert_matches_sequential_model(spark):
         r["new_id"] = top + r["row_no"]
     want = python_upsert(stored, model_rows)
     assert got == want
+
+
+def test_uploads_that_all_hang_together_are_spread_over_tasks(spark):
+    rng = random.Random(8)
+    stored = [(i, f"C{i}", f"thing {i % 150}") for i in range(1, 201)]
+    # Made-up uploads: codes and descriptions link them all, directly or through others.
+    rows = [{"row_no": n, "code": rng.choice([None, f"C{rng.randrange(300)}"]), "desc": f"thing {rng.randrange(250)}", "new_id": 1000 + n}
+            for n in range(1, 801)]
+    uploads = spark.createDataFrame([("u.csv", r["row_no"], r["code"], r["desc"], None, r["new_id"]) for r in rows],
+                                    "file_name string, row_no int, code string, desc string, write_error string, new_id long")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = match_in_order(uploads, spark.createDataFrame(stored, "item_id long, code string, desc string"))
+        found = found.withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert {r.row_no: (r.outcome, r.item_id) for r in found} == python_upsert(stored, rows)
+    assert max(Counter(r.task for r in found).values()) < len(rows) / 2
