@@ -28,6 +28,15 @@ def test_ingest_is_exactly_once_across_restarts(spark, scratch_dir):
     assert sorted(r.seq for r in streams.landed(spark, out, "quarantine").collect()) == [2, 3, 4]
 
 
+def test_known_commands_are_kept_on_disk(spark, scratch_dir):
+    src, chk = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "chk")
+    _land(spark, src, "a", [command(1, 3, "take", 1, 1)])
+    streams.ingest_commands(spark, src, os.path.join(scratch_dir, "out"), chk)
+    files = [name for _, _, names in os.walk(os.path.join(chk, "state")) for name in names]
+    # The store that holds all state in memory saves it as .delta files.
+    assert any(name.endswith((".zip", ".changelog")) for name in files) and not any(name.endswith(".delta") for name in files)
+
+
 def test_stream_apply_equals_batch(spark, scratch_dir):
     src = os.path.join(scratch_dir, "in")
     out, chk = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "chk")
