@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from custodia import schemas
+from custodia.session import size_tasks
 from custodia.sources.tables import Tables
 
 TABLES = ["users", "locations", "categories", "projects", "equipment", "item_transactions"]
@@ -82,6 +83,7 @@ def _row_rules(table: str) -> list[tuple[str, str, object]]:
 def constraint_violations(t: Tables) -> DataFrame:
     """All violations; each table is scanned once for its row rules, and references
     to one target table are checked with a single anti-join."""
+    size_tasks(t.ledger.sparkSession, t.ledger.count())
     frames = t.as_dict()
     parts: list[DataFrame] = []
     for table in TABLES:

@@ -3,6 +3,7 @@ import tempfile
 
 import pytest
 
+from custodia import session as sessions
 from custodia.session import build_session
 
 
@@ -41,3 +42,12 @@ def odd() -> str:
 @pytest.fixture()
 def scratch_dir():
     return tempfile.mkdtemp(prefix="custodia-case-")
+
+
+@pytest.fixture()
+def one_row_tasks(spark, monkeypatch):
+    """Shuffles split as if a task could take only one row of a table."""
+    monkeypatch.setattr(sessions, "TASK_ROWS", 1)
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+    spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")

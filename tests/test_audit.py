@@ -24,3 +24,9 @@ def test_audit_lists_every_broken_rule(spark):
         ("item_transactions", "enum", "status", 6),
         ("item_transactions", "fk", "source_tx_id", 6),
     ])
+
+
+def test_audit_splits_shuffles_by_the_size_of_the_ledger(spark, one_row_tasks, capsys):
+    rows = [ledger_row(id=i, item_id=1, user_id=3, action="take", created_at=T0, status="active", qty=1) for i in range(23)]
+    audit.constraint_violations(tables(spark, [item_row(1, 1)], ledger=rows)).explain()
+    assert ", 23), ENSURE_REQUIREMENTS" in capsys.readouterr().out
