@@ -11,6 +11,7 @@ from custodia.functions.alerts import as_date
 from custodia.operators.estimates import CLOSING_ACTIONS
 from custodia.operators.lineage import lineage_roots
 from custodia.operators.sequences import with_latest, with_next
+from custodia.session import size_tasks
 
 DEFAULT_UNTIL = dt.datetime(2026, 3, 1)
 
@@ -24,6 +25,7 @@ def closed_loans(ledger: DataFrame) -> DataFrame:
 
     closed_at is NULL while a loan is open. A loan that is neither open nor closed by any row has no known end and is left out.
     """
+    size_tasks(ledger.sparkSession, ledger.count())
     live = not_undone(ledger)
     ends = (live.where(F.col("action").isin(CLOSING_ACTIONS) & F.col("source_tx_id").isNotNull())
             .groupBy(F.col("source_tx_id").alias("loan")).agg(F.min("created_at").alias("closed_at")))

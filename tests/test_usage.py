@@ -82,3 +82,10 @@ def test_merge_keeps_all_stock_and_history_and_is_done_once(spark, odd, scratch_
     items = lambda p: {r.id: r.item_id for r in spark.read.parquet(f"{p}/item_transactions.parquet").select("id", "item_id").collect()}
     assert items(out) == {i: replaced.get(item, item) for i, item in items(odd).items()}
     assert usage.duplicate_item_merge(spark, out).count() == 0
+
+
+@pytest.mark.parametrize("job", [lambda spark, rows: loans.item_utilization(rows)], ids=["utilization"])
+def test_shuffles_are_split_by_the_size_of_the_ledger(spark, one_row_tasks, capsys, job):
+    rows = [dict(id=i, user_id=5, action="borrow", created_at=T0, status="active", qty=1) for i in range(23)]
+    job(spark, ledger(spark, rows)).explain()
+    assert ", 23), ENSURE_REQUIREMENTS" in capsys.readouterr().out
