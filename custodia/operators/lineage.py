@@ -12,13 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custodia.session import saved
+from custodia.session import saved, size_tasks
 
 
 def lineage_roots(spark: SparkSession, ledger: DataFrame) -> DataFrame:
     """id, root_id and depth (links followed to existing rows) for every ledger row."""
     links = ledger.select("id", "source_tx_id")
     total = links.count()
+    size_tasks(spark, total)
     ids = links.select(F.col("id").alias("source_tx_id"), F.lit(True).alias("_exists"))
     with_parent = (links.where(F.col("source_tx_id").isNotNull()).join(ids, "source_tx_id", "left")
                    .select("id", F.when(F.col("_exists"), F.col("source_tx_id")).alias("parent"))

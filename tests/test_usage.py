@@ -84,7 +84,7 @@ def test_merge_keeps_all_stock_and_history_and_is_done_once(spark, odd, scratch_
     assert usage.duplicate_item_merge(spark, out).count() == 0
 
 
-@pytest.mark.parametrize("job", [lambda spark, rows: loans.item_utilization(rows)], ids=["utilization"])
+@pytest.mark.parametrize("job", [lambda spark, rows: loans.item_utilization(rows), loans.loan_settlement], ids=["utilization", "settlement"])
 def test_shuffles_are_split_by_the_size_of_the_ledger(spark, one_row_tasks, capsys, job):
     rows = [dict(id=i, user_id=5, action="borrow", created_at=T0, status="active", qty=1) for i in range(23)]
     job(spark, ledger(spark, rows)).explain()
